@@ -26,7 +26,8 @@ def bucket_index(days: Column) -> Column:
 
 def label_of_index(index: Column) -> Column:
     """Bucket label of an ordinal; null stays null."""
-    return F.element_at(F.array(*[F.lit(x) for x in config.BUCKET_LABELS]), index + 1)
+    labels = F.array(*[F.lit(x) for x in config.BUCKET_LABELS])
+    return F.when(index.isNotNull(), F.element_at(labels, index + 1))
 
 
 def dpd_bucket(days: Column) -> Column:
