@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanroll.operators.dating import report_dates
 from loanroll.operators.report import LoanInputs, daily_report
-from loanroll.schemas import REPORT_COLUMNS
 from loanroll.sources import manifest as manifest_source
 from loanroll.sources.dispatch import read_by_extension
 from loanroll.sources.report_store import read_report, write_report
@@ -38,6 +37,8 @@ def run_daily_report(
 ) -> DataFrame:
     """Build and publish one date's report; return its partition read back.
 
+    The returned rows carry ``report_date``.
+
     Fails when the manifest has no row for the date, when an input lacks a
     required column, when the report would be empty, or when the write fails.
     Only the date's partition is replaced.
@@ -47,7 +48,7 @@ def run_daily_report(
     locations = manifest_source.run_locations(row, inputs_root, control_dir)
     report = daily_report(load_run_inputs(spark, locations), [d])
     write_report(report, output_path, [d])
-    return read_report(spark, output_path, [d]).select(*REPORT_COLUMNS)
+    return read_report(spark, output_path, [d])
 
 
 def backfill_report(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanroll.sources.headers import canonical_headers
+from loanroll.sources.headers import rename_to_canonical
 from loanroll.sources.text_tables import conform_text
 
 
@@ -35,6 +35,4 @@ def scan_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     Headers are normalised and mapped to canonical names; a missing declared
     column fails before any task runs.
     """
-    raw = read_text_csv(spark, path)
-    named = raw.toDF(*canonical_headers(name, raw.columns))
-    return conform_text(named, name)
+    return conform_text(rename_to_canonical(read_text_csv(spark, path), name), name)

@@ -90,3 +90,8 @@ def canonical_headers(name: str, names: Iterable[str]) -> list[str]:
     if name == "cih" and "totl_cih/collx_month" in normalised:
         normalised = ["raw_cih_amount" if n == "cih_amount" else n for n in normalised]
     return [mapping.get(n, n) for n in normalised]
+
+
+def rename_to_canonical(df, name: str):
+    """``df`` with its raw headers normalised and mapped to canonical names."""
+    return df.toDF(*canonical_headers(name, df.columns))

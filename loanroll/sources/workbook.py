@@ -13,11 +13,13 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -26,6 +28,10 @@ from loanroll.sources.headers import canonical_headers
 from loanroll.sources.tables import check_columns
 from loanroll.sources.text_tables import conform_text
 
+# The decoder runs in Python workers; shipping this module with the task means
+# executors need no separate install of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _DOC_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
