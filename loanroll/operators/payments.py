@@ -170,6 +170,16 @@ def prior_payment_view(prior_report: DataFrame) -> DataFrame:
     ).where(F.col("_prior_contract_id").isNotNull())
 
 
+def prior_profiles(prior_report: DataFrame) -> DataFrame:
+    """Distinct judging fields per contract, with ``_copies``, their row count.
+
+    Grouped map-side first, so repeated prior-report rows of one contract
+    shrink to one row per distinct profile before any shuffle.
+    """
+    view = prior_payment_view(prior_report)
+    return view.groupBy(*view.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
 def enrich_payments(payments: DataFrame, prior_report: DataFrame) -> DataFrame:
     """Pair each payment with every prior-report row of its contract, or none.
 
@@ -262,8 +272,11 @@ def collections_by_month(
     mode class and tag, so payments are summed over those keys before they
     meet the prior report. The partial aggregate runs map-side, which turns a
     contract holding a large share of all payments into a handful of rows
-    before any shuffle; the join then pairs each pre-summed group with every
-    prior-report row of its contract, which is exactly the per-pair total. The
+    before any shuffle. The prior report is reduced the same way, to its
+    distinct judging profiles per contract with a copy count, so a contract
+    listed many times joins once per profile and its sums are weighted by the
+    count: exactly the total over every payment and prior-row pair, without
+    emitting the pairs. The
     normal feed's month filter is the only date rule, so the work grows with
     the number of distinct report months, not report dates.
     """
@@ -303,10 +316,13 @@ def collections_by_month(
     hybrid_sums = stamp(presum(hybrid_layout(hybrid), F.lit(None).cast("date")), months, name=MONTH)
     sums = normal_sums.unionByName(hybrid_sums).drop("_pay_month")
 
-    prior = prior_payment_view(prior_report)
-    joined = sums.join(prior, F.col("contract_id") == F.col("_prior_contract_id"), "left")
+    profiles = prior_profiles(prior_report)
+    joined = sums.join(profiles, F.col("contract_id") == F.col("_prior_contract_id"), "left")
     days = days_before_bounce(F.col("bounced_date"), F.col("received_date"))
-    counted = joined.where(
+    copies = F.coalesce(F.col("_copies"), F.lit(1))
+    counted = joined.withColumns(
+        {"emi": F.col("emi") * copies, "lpp": F.col("lpp") * copies}
+    ).where(
         eligibility(
             F.col("tagged"),
             excluded_pre_bounce(F.col("coll_cat"), days),

@@ -31,6 +31,10 @@ def write_report(report: DataFrame, path: str, dates: Sequence[_dt.date]) -> Non
     failures propagate. When the session has a checkpoint folder, the report
     is checkpointed there first, so counting and writing read it once instead
     of recomputing the whole plan.
+
+    Rows keep their partitioning: every task writes its own rows of each date
+    (Spark sorts them by date within the task), so a single date's report is
+    written by all tasks in parallel rather than gathered into one.
     """
     if report.sparkSession.sparkContext.getCheckpointDir():
         report = report.checkpoint(eager=True)
@@ -43,7 +47,6 @@ def write_report(report: DataFrame, path: str, dates: Sequence[_dt.date]) -> Non
         raise EmptyReportError(f"no report rows for {', '.join(empty)}; nothing written")
     (
         report.select(*REPORT_COLUMNS, REPORT_DATE)
-        .repartition(REPORT_DATE)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(REPORT_DATE)

@@ -115,3 +115,26 @@ def test_month_filter_per_report_month(spark):
         for r in _totals(spark, [], normal, [], [], [], months).where(F.col("contract_id") == "K").collect()
     }
     assert got == {day("2024-06-01"): Decimal("200.00"), day("2024-07-01"): Decimal("100.00")}
+
+
+def test_repeated_prior_rows_with_different_profiles_count_per_row(spark):
+    # Three prior rows of one contract: two current rows bounced after the
+    # payments (excluded) and one row in A=1-30 (counted), so each payment
+    # counts once, for the one row that admits it.
+    prior = [
+        {"contract_id": "K", "coll_cat": "0=CURRENT", "bounced_date": "2024-06-20"},
+        {"contract_id": "K", "coll_cat": "0=CURRENT", "bounced_date": "2024-06-20"},
+        {"contract_id": "K", "coll_cat": "A=1-30"},
+        {"contract_id": "K", "coll_cat": "A=1-30"},
+    ]
+    normal = [
+        {**BASE, "contract_id": "K", "transaction_id": "T1"},
+        {**BASE, "contract_id": "K", "transaction_id": "T2", "received_date": day("2024-06-22")},
+    ]
+    got = {
+        r["contract_id"]: (r["emi_collected"], r["lpp_collected"])
+        for r in _totals(spark, prior, normal, [], [], [], [D.replace(day=1)]).collect()
+    }
+    # T1 (before the bounce) counts for the two A rows only: 2 x 100.
+    # T2 (after the bounce) counts for all four rows: 4 x 100.
+    assert got == {"K": (Decimal("600.00"), Decimal("18.00"))}
