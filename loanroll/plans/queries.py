@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 
 from loanroll import config
 from loanroll.functions import buckets, dates, numbers, text
-from loanroll.operators import corrections, delinquency, payments, report
+from loanroll.operators import corrections, delinquency, payments, report, summaries
 from loanroll.operators.dating import REPORT_DATE, month_starts, stamp
 from loanroll.schemas import REPORT_COLUMNS
 from loanroll.sources import manifest as manifest_source
@@ -627,6 +627,18 @@ def report_rows(spark: SparkSession, tables_dir: str, report_date=None) -> DataF
     return report.daily_report(load_inputs(spark, tables_dir), [d]).select(*REPORT_COLUMNS)
 
 
+def collections_by_bucket(spark: SparkSession, tables_dir: str, report_date=None) -> DataFrame:
+    """Contracts, outstanding, dues and collections per category and status."""
+    d = report_date_of(spark, report_date)
+    return summaries.collections_by_bucket(report.daily_report(load_inputs(spark, tables_dir), [d]))
+
+
+def roll_matrix(spark: SparkSession, tables_dir: str, report_date=None) -> DataFrame:
+    """Contracts and outstanding per opening bucket, projected bucket and roll."""
+    d = report_date_of(spark, report_date)
+    return summaries.roll_matrix(report.daily_report(load_inputs(spark, tables_dir), [d]))
+
+
 def order_report(spark: SparkSession, tables_dir: str, report_date=None) -> DataFrame:
     """The daily report in ascending contract id order, as exported."""
     return report_rows(spark, tables_dir, report_date).orderBy("contract_id")
