@@ -111,38 +111,57 @@ def decode_sheet(content: bytes, sheet: str | None) -> Iterator[tuple[str, int,
                 row.clear()
 
 
-def scan_workbook_sheet(spark: SparkSession, path: str, sheet: str | None = None) -> DataFrame:
-    """Every row of the named sheet (or the first) of every xlsx file under ``path``."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xlsx")
-        .option("recursiveFileLookup", True)
-        .load(path)
-        .select("path", "content")
-    )
+# Decoded rows are handed back to Spark in Arrow batches of at most this many
+# rows, so a very long sheet never sits in one batch.
+BATCH_ROWS = 8192
+
+_SHEET_ARROW = pa.schema(
+    [
+        ("path", pa.string()),
+        ("sheet", pa.string()),
+        ("row_no", pa.int32()),
+        ("cells", pa.list_(pa.string())),
+    ]
+)
+
 
+def _decoder(sheet: str | None, first_row_only: bool):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = {"path": [], "sheet": [], "row_no": [], "cells": []}
         for batch in batches:
             for p, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                out = {"path": [], "sheet": [], "row_no": [], "cells": []}
                 for name, row_no, cells in decode_sheet(content, sheet):
                     out["path"].append(p)
                     out["sheet"].append(name)
                     out["row_no"].append(row_no)
                     out["cells"].append(cells)
-                yield pa.RecordBatch.from_pydict(
-                    out,
-                    schema=pa.schema(
-                        [
-                            ("path", pa.string()),
-                            ("sheet", pa.string()),
-                            ("row_no", pa.int32()),
-                            ("cells", pa.list_(pa.string())),
-                        ]
-                    ),
-                )
+                    if len(out["path"]) >= BATCH_ROWS:
+                        yield pa.RecordBatch.from_pydict(out, schema=_SHEET_ARROW)
+                        out = {k: [] for k in out}
+                    if first_row_only:
+                        break
+        if out["path"]:
+            yield pa.RecordBatch.from_pydict(out, schema=_SHEET_ARROW)
 
-    return files.mapInArrow(decode, SHEET_ROWS)
+    return decode
+
+
+def scan_workbook_sheet(
+    spark: SparkSession, path: str, sheet: str | None = None, first_row_only: bool = False
+) -> DataFrame:
+    """Every row of the named sheet (or the first) of every xlsx file under ``path``.
+
+    With ``first_row_only`` each file stops after its first row, its header,
+    so reading the headers parses only the start of each sheet.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.xlsx")
+        .option("recursiveFileLookup", True)
+        .load(path)
+        .select("path", "content")
+    )
+    return files.mapInArrow(_decoder(sheet, first_row_only), SHEET_ROWS)
 
 
 def read_workbook_table(spark: SparkSession, path: str, sheet: str | None, name: str) -> DataFrame:
@@ -150,13 +169,14 @@ def read_workbook_table(spark: SparkSession, path: str, sheet: str | None, name:
 
     Files may order their columns differently, so each data row looks its
     values up by position in its own file's header. The headers, one row per
-    file, are the only thing brought to the driver: they are checked for
-    required columns and broadcast back as a table bounded by the file count.
+    file and read by a pass that parses only each sheet's first row, are the
+    only thing brought to the driver: they are checked for required columns
+    and broadcast back as a table bounded by the file count.
     """
     rows = scan_workbook_sheet(spark, path, sheet)
     heads = (
-        rows.groupBy("path")
-        .agg(F.min_by("cells", "row_no").alias("header"), F.min("row_no").alias("header_row"))
+        scan_workbook_sheet(spark, path, sheet, first_row_only=True)
+        .select("path", F.col("cells").alias("header"), F.col("row_no").alias("header_row"))
         .collect()
     )
     meta_rows = []

@@ -118,6 +118,31 @@ def test_workbook_sheets_decode_and_type(spark, tmp_path):
         workbook.scan_workbook_sheet(spark, str(tmp_path), "Missing").collect()
 
 
+def test_long_sheet_and_header_pass(spark, tmp_path):
+    n = workbook.BATCH_ROWS * 2 + 7
+    rows = [["LOAN_ID", "DRR STATUS", "bounce_amount"]] + [
+        [f"inline:LN{i}", "inline:Add in DRR", i] for i in range(n)
+    ]
+    (tmp_path / "long.xlsx").write_bytes(_xlsx({"Sheet1": rows}))
+    # Columns in another order in a second file.
+    (tmp_path / "short.xlsx").write_bytes(
+        _xlsx({"Sheet1": [["bounce_amount", "DRR STATUS", "LOAN_ID"], [5, "inline:Ignore", "inline:S1"]]})
+    )
+    heads = workbook.scan_workbook_sheet(spark, str(tmp_path), "Sheet1", first_row_only=True).collect()
+    assert sorted((r["row_no"], tuple(r["cells"])) for r in heads) == [
+        (1, ("LOAN_ID", "DRR STATUS", "bounce_amount")),
+        (1, ("bounce_amount", "DRR STATUS", "LOAN_ID")),
+    ]
+    raw = workbook.scan_workbook_sheet(spark, str(tmp_path), "Sheet1")
+    assert raw.count() == n + 3
+    df = workbook.read_workbook_table(spark, str(tmp_path), "Sheet1", "bounces")
+    got = {r["contract_id"]: (r["status"], r["bounce_amount"]) for r in df.collect()}
+    assert len(got) == n + 1
+    assert got["LN0"] == ("Add in DRR", Decimal("0.00"))
+    assert got[f"LN{n - 1}"] == ("Add in DRR", Decimal(n - 1))
+    assert got["S1"] == ("Ignore", Decimal("5.00"))
+
+
 def test_reader_by_extension(spark, tmp_path, tables):
     with pytest.raises(dispatch.UnsupportedExtensionError, match="Unsupported file extension: XLSX"):
         dispatch.read_by_extension(spark, str(tmp_path / "cih.XLSX"), "cih")
