@@ -10,6 +10,7 @@ the same partition.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,21 +24,36 @@ class EmptyReportError(RuntimeError):
     """A report with no rows would leave a stale partition in place."""
 
 
+def _staging_folder(spark: SparkSession) -> str | None:
+    base = spark.sparkContext.getCheckpointDir()
+    if not base:
+        return None
+    return f"{base.rstrip('/')}/report-staging/{uuid.uuid4().hex}"
+
+
 def write_report(report: DataFrame, path: str, dates: Sequence[_dt.date]) -> None:
     """Write ``report`` (with ``report_date``) as one partition per date.
 
     Raises ``EmptyReportError`` before writing when a date has no rows, since
     an empty dynamic overwrite would silently keep the old partition. Write
-    failures propagate. When the session has a checkpoint folder, the report
-    is checkpointed there first, so counting and writing read it once instead
-    of recomputing the whole plan.
+    failures propagate.
+
+    When the session has a checkpoint folder, the report is first written
+    there as a Parquet table and read back: the plan is computed once, its
+    lineage is cut (a lost executor re-reads the staged files instead of
+    recomputing the joins), and the per-date counts read one column of the
+    staged files.
 
     Rows keep their partitioning: every task writes its own rows of each date
     (Spark sorts them by date within the task), so a single date's report is
     written by all tasks in parallel rather than gathered into one.
     """
-    if report.sparkSession.sparkContext.getCheckpointDir():
-        report = report.checkpoint(eager=True)
+    spark = report.sparkSession
+    report = report.select(*REPORT_COLUMNS, REPORT_DATE)
+    staging = _staging_folder(spark)
+    if staging is not None:
+        report.write.parquet(staging)
+        report = spark.read.parquet(staging)
     counts = {
         r[REPORT_DATE]: r["rows"]
         for r in report.groupBy(REPORT_DATE).agg(F.count(F.lit(1)).alias("rows")).collect()
@@ -46,8 +62,7 @@ def write_report(report: DataFrame, path: str, dates: Sequence[_dt.date]) -> Non
     if empty:
         raise EmptyReportError(f"no report rows for {', '.join(empty)}; nothing written")
     (
-        report.select(*REPORT_COLUMNS, REPORT_DATE)
-        .write.mode("overwrite")
+        report.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(REPORT_DATE)
         .parquet(path)
