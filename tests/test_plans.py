@@ -31,3 +31,20 @@ def test_collections_presum_before_the_prior_report_join(spark, tables):
     join = plan.find("Join LeftOuter")
     assert aggregate != -1 and join != -1
     assert plan.count("Aggregate") >= 3
+
+
+def test_no_broadcast_is_forced_when_tables_are_large(spark, tables):
+    # With size-based broadcasts off, as when every side is large, the report
+    # must plan as shuffled joins only: nothing in it forces a broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(queries.report_rows(spark, tables))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastExchange" not in plan
+    assert "SortMergeJoin" in plan
+
+
+def test_prior_report_reduced_to_profiles_before_the_payment_join(spark, tables):
+    plan = queries.combine_collections(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "count(1) AS _copies" in plan
