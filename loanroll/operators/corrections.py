@@ -176,11 +176,16 @@ def filter_bounce_status(bounces: DataFrame) -> DataFrame:
 
 
 def new_bounced_contracts(bounces: DataFrame, pooled: DataFrame) -> DataFrame:
-    """Marked bounces whose id is on no pooled row; repeats stay."""
+    """Marked bounces whose id is on no pooled row; repeats stay.
+
+    The pooled ids are made distinct first, which the anti join allows since
+    it only tests existence; the partial aggregate runs map-side, so an id
+    repeated on many pooled rows reaches the join once.
+    """
     return (
         filter_bounce_status(bounces)
         .select("contract_id")
-        .join(pooled.select("contract_id"), "contract_id", "left_anti")
+        .join(pooled.select("contract_id").distinct(), "contract_id", "left_anti")
     )
 
 
