@@ -196,20 +196,37 @@ def append_bounced_contracts(
     return contracts.unionByName(stamp(new_ids, dates), allowMissingColumns=True)
 
 
-def correct_contracts(
+def apply_corrections(
     classified: DataFrame,
-    pooled: DataFrame,
     cih: DataFrame,
     cih_removal: DataFrame,
     manual_reso: DataFrame,
     manual_unreso: DataFrame,
-    bounces: DataFrame,
     dates: Sequence[_dt.date],
 ) -> DataFrame:
-    """Apply every correction to classified contracts, in the report's order."""
+    """Cash-in-hand, removals and manual overrides on classified contracts, in order."""
     out = mark_cih(overlay_cih(classified, cih))
     out = overlay_cih_removal(out, windowed_removals(cih_removal, dates))
-    out = apply_manual_overrides(
+    return apply_manual_overrides(
         flag_manual_ids(out, manual_flags(manual_reso, manual_unreso, dates))
     )
-    return append_bounced_contracts(out, new_bounced_contracts(bounces, pooled), dates)
+
+
+def bounced_rows(bounces: DataFrame, pooled: DataFrame, dates: Sequence[_dt.date]) -> DataFrame:
+    """One id-only row (``contract_id``, ``report_date``) per new bounce and date."""
+    return stamp(new_bounced_contracts(bounces, pooled), dates)
+
+
+def correct_contracts(
+    classified: DataFrame,
+    pooled: DataFrame,
+    cih: DataFrame,
+    cih_removal: DataFrame,
+    manual_reso: DataFrame,
+    manual_unreso: DataFrame,
+    bounces: DataFrame,
+    dates: Sequence[_dt.date],
+) -> DataFrame:
+    """Apply every correction to classified contracts, then append new bounces."""
+    out = apply_corrections(classified, cih, cih_removal, manual_reso, manual_unreso, dates)
+    return out.unionByName(bounced_rows(bounces, pooled, dates), allowMissingColumns=True)

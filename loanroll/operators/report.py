@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanroll import config
 from loanroll.functions.numbers import MONEY
-from loanroll.operators.corrections import correct_contracts
+from loanroll.operators.corrections import apply_corrections, bounced_rows, correct_contracts
 from loanroll.operators.dating import REPORT_DATE, month_starts
 from loanroll.operators.delinquency import classify_contracts, filter_pool
 from loanroll.operators.payments import MONTH, collections_by_month
@@ -40,22 +40,33 @@ def final_status(cih_reso):
     return F.when(cih_reso == config.CIH, F.lit(config.UNRESO)).otherwise(cih_reso)
 
 
-def attach_collections(contracts: DataFrame, totals: DataFrame) -> DataFrame:
-    """Give every report row its contract's totals for its report month, or 0.
+def attach_collections(
+    contracts: DataFrame, totals: DataFrame, months: Sequence[_dt.date]
+) -> DataFrame:
+    """Give every row its contract's totals for its report month, or 0.
 
-    Totals of contracts without a report row are dropped.
+    Totals of contracts without a row are dropped. The join key is the
+    contract id alone, so rows already partitioned by contract (as the
+    classified contracts are, after the PAR join) are not shuffled again:
+    with one report month the totals are that month's; with several, each
+    contract's totals become a map from month to totals, one entry per month.
     """
-    right = totals.select(
-        F.col("contract_id").alias("_t_contract_id"),
-        F.col(MONTH).alias("_t_month"),
-        "emi_collected",
-        "lpp_collected",
-    )
-    on = (F.col("contract_id") == F.col("_t_contract_id")) & (
-        F.trunc(F.col(REPORT_DATE), "month") == F.col("_t_month")
-    )
-    joined = contracts.join(right, on, "left").drop("_t_contract_id", "_t_month")
-    return joined.withColumns(
+    if len(months) == 1:
+        right = totals.where(F.col(MONTH) == F.lit(months[0])).select(
+            F.col("contract_id").alias("_t_contract_id"), "emi_collected", "lpp_collected"
+        )
+        joined = contracts.join(right, F.col("contract_id") == F.col("_t_contract_id"), "left")
+    else:
+        per_month = F.struct("emi_collected", "lpp_collected")
+        right = totals.groupBy(F.col("contract_id").alias("_t_contract_id")).agg(
+            F.map_from_entries(F.collect_list(F.struct(F.col(MONTH), per_month))).alias("_t_by_month")
+        )
+        joined = contracts.join(right, F.col("contract_id") == F.col("_t_contract_id"), "left")
+        hit = F.element_at(F.col("_t_by_month"), F.trunc(F.col(REPORT_DATE), "month"))
+        joined = joined.withColumns(
+            {"emi_collected": hit["emi_collected"], "lpp_collected": hit["lpp_collected"]}
+        ).drop("_t_by_month")
+    return joined.drop("_t_contract_id").withColumns(
         {
             "emi_collected": F.coalesce(F.col("emi_collected"), F.lit(0).cast(MONEY)),
             "lpp_collected": F.coalesce(F.col("lpp_collected"), F.lit(0).cast(MONEY)),
@@ -90,13 +101,36 @@ def report_collections(inputs: LoanInputs, dates: Sequence[_dt.date]) -> DataFra
     )
 
 
+def contracts_with_collections(inputs: LoanInputs, dates: Sequence[_dt.date]) -> DataFrame:
+    """Corrected contracts and appended bounce rows, each with its totals.
+
+    Totals are attached to the corrected contracts and to the bounce rows
+    separately and the two are stacked afterwards, so the contracts keep the
+    partitioning of the PAR join through the totals join.
+    """
+    months = month_starts(dates)
+    totals = report_collections(inputs, dates)
+    classified = classify_contracts(inputs.prior_report, inputs.par, dates)
+    corrected = apply_corrections(
+        classified,
+        inputs.cih,
+        inputs.cih_removal,
+        inputs.manual_reso,
+        inputs.manual_unreso,
+        dates,
+    ).select(*CORRECTED_COLUMNS, REPORT_DATE)
+    bounced = bounced_rows(inputs.bounces, filter_pool(inputs.prior_report), dates)
+    return attach_collections(corrected, totals, months).unionByName(
+        attach_collections(bounced, totals, months), allowMissingColumns=True
+    )
+
+
 def daily_report(inputs: LoanInputs, dates: Sequence[_dt.date]) -> DataFrame:
     """The 19-column report for each date in ``dates``, plus ``report_date``.
 
     Repeated rows and repeated contract ids are kept; each takes its
     contract's full totals.
     """
-    contracts = corrected_contracts(inputs, dates)
-    with_totals = attach_collections(contracts, report_collections(inputs, dates))
+    with_totals = contracts_with_collections(inputs, dates)
     published = with_totals.withColumn("reso_status", final_status(F.col("cih_reso")))
     return published.select(*REPORT_COLUMNS, REPORT_DATE)

@@ -611,10 +611,7 @@ def combine_collections(spark: SparkSession, tables_dir: str, report_date=None)
 def attach_collections(spark: SparkSession, tables_dir: str, report_date=None) -> DataFrame:
     """Every corrected report row with its contract's totals."""
     d = report_date_of(spark, report_date)
-    inputs = load_inputs(spark, tables_dir)
-    out = report.attach_collections(
-        report.corrected_contracts(inputs, [d]), report.report_collections(inputs, [d])
-    )
+    out = report.contracts_with_collections(load_inputs(spark, tables_dir), [d])
     return out.select("contract_id", "emi_collected", "lpp_collected")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from loanroll.plans import queries
 
 
@@ -48,3 +50,24 @@ def test_no_broadcast_is_forced_when_tables_are_large(spark, tables):
 def test_prior_report_reduced_to_profiles_before_the_payment_join(spark, tables):
     plan = queries.combine_collections(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
     assert "count(1) AS _copies" in plan
+
+
+def test_collections_join_reuses_the_contract_partitioning(spark, tables):
+    # Only the small hand-kept lists may broadcast, as on a large book: the
+    # contracts are shuffled by id for the PAR join and that partitioning
+    # carries through to the collections join, so no exchange is keyed on the
+    # report month and the contracts are shuffled once.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8000")
+    try:
+        plan = _plan(queries.report_rows(spark, tables))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert not [line for line in exchanges if "report_date" in line]
+    # The contracts' id attribute is the left key of the PAR join; a second
+    # shuffle of the contracts would be a second exchange on that attribute.
+    joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    par_join = next(j for j in joins if "_t_contract_id" not in j and "_prior_contract_id" not in j)
+    contract_key = re.search(r"SortMergeJoin \[(contract_id#\d+)\]", par_join).group(1)
+    assert any(f"[{contract_key}], [_t_contract_id" in j for j in joins)
+    assert len([e for e in exchanges if f"hashpartitioning({contract_key}," in e]) == 1
