@@ -31,6 +31,13 @@ def _staging_folder(spark: SparkSession) -> str | None:
     return f"{base.rstrip('/')}/report-staging/{uuid.uuid4().hex}"
 
 
+def _remove_staging(spark: SparkSession, folder: str) -> None:
+    """Delete a staging folder this module created, through the cluster's file system."""
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+    hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def write_report(report: DataFrame, path: str, dates: Sequence[_dt.date]) -> None:
     """Write ``report`` (with ``report_date``) as one partition per date.
 
@@ -42,7 +49,8 @@ def write_report(report: DataFrame, path: str, dates: Sequence[_dt.date]) -> Non
     there as a Parquet table and read back: the plan is computed once, its
     lineage is cut (a lost executor re-reads the staged files instead of
     recomputing the joins), and the per-date counts read one column of the
-    staged files.
+    staged files. The staging folder is removed once the report is published
+    or rejected.
 
     Rows keep their partitioning: every task writes its own rows of each date
     (Spark sorts them by date within the task), so a single date's report is
@@ -54,19 +62,23 @@ def write_report(report: DataFrame, path: str, dates: Sequence[_dt.date]) -> Non
     if staging is not None:
         report.write.parquet(staging)
         report = spark.read.parquet(staging)
-    counts = {
-        r[REPORT_DATE]: r["rows"]
-        for r in report.groupBy(REPORT_DATE).agg(F.count(F.lit(1)).alias("rows")).collect()
-    }
-    empty = [d.isoformat() for d in dates if not counts.get(d)]
-    if empty:
-        raise EmptyReportError(f"no report rows for {', '.join(empty)}; nothing written")
-    (
-        report.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(REPORT_DATE)
-        .parquet(path)
-    )
+    try:
+        counts = {
+            r[REPORT_DATE]: r["rows"]
+            for r in report.groupBy(REPORT_DATE).agg(F.count(F.lit(1)).alias("rows")).collect()
+        }
+        empty = [d.isoformat() for d in dates if not counts.get(d)]
+        if empty:
+            raise EmptyReportError(f"no report rows for {', '.join(empty)}; nothing written")
+        (
+            report.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(REPORT_DATE)
+            .parquet(path)
+        )
+    finally:
+        if staging is not None:
+            _remove_staging(spark, staging)
 
 
 def read_report(spark: SparkSession, path: str, dates: Sequence[_dt.date]) -> DataFrame:

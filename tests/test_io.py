@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import zipfile
 from decimal import Decimal
 
@@ -192,6 +193,8 @@ def test_write_report_replaces_only_its_dates(spark, tmp_path):
     with pytest.raises(report_store.EmptyReportError):
         report_store.write_report(report([], d2), out, [d2])
     assert [r["contract_id"] for r in report_store.read_report(spark, out, [d2]).collect()] == ["C"]
+    staging = os.path.join(spark.sparkContext.getCheckpointDir().removeprefix("file:"), "report-staging")
+    assert not os.path.isdir(staging) or os.listdir(staging) == []
 
 
 def report_store_schema():
