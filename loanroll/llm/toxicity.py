@@ -21,6 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanroll.llm.samples import hash_sample
 from loanroll.llm.text_udf import score_texts
 from loanroll.llm.words import lower_ascii, words_of
 
@@ -120,7 +121,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit the dictionaries and the curve on a bounded sample of labelled documents.
 
-    At most ``toxic_documents`` and ``ordinary_documents`` labelled rows take
+    About ``toxic_documents`` and ``ordinary_documents`` labelled rows at most take
     part, picked by a hash of their id; equal texts count once. Two thirds of
     them train the dictionaries, the rest the curve. Rows whose id or label is
     null are ignored. Without labels of both kinds, every document gets the
@@ -131,7 +132,7 @@ def train_toxicity(
     )
     picked = None
     for kind, most in ((1, toxic_documents), (0, ordinary_documents)):
-        rows = known.where(F.col("toxic") == kind).orderBy(F.xxhash64("id"), "id").limit(most)
+        rows = hash_sample(known.where(F.col("toxic") == kind), "id", most)
         picked = rows if picked is None else picked.union(rows)
     # The sample's row bound bounds this broadcast.
     sample = (

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from loanroll.llm.checkpoints import checkpointed
 from loanroll.llm.cover_tree import dual_search, farthest_first, nearest
+from loanroll.llm.samples import hash_sample
 
 PIVOTS = 64
-#: Vectors read to choose the pivots. Any choice gives exact results.
+#: About how many vectors are read to choose the pivots. Any choice gives exact results.
 PIVOT_SAMPLE = 10_000
 BLOCK_VECTORS = 20_000
 
@@ -52,7 +53,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
     """
     vectors = vectors.where(F.size("vector") > 0).select("vec_id", "vector", is_query.alias("asks"))
     width = vectors.agg(F.coalesce(F.max(F.size("vector")), F.lit(1))).first()[0]
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(PIVOT_SAMPLE).select("vector").toArrow()["vector"]
+    sample = hash_sample(vectors, "vec_id", PIVOT_SAMPLE).select("vector").toArrow()["vector"]
     if not len(sample):
         return vectors.select(
             F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0).cast("long").alias("score")
