@@ -30,7 +30,8 @@ from loanroll.llm.text_udf import score_texts
 from loanroll.llm.token_lengths import SPLIT, read_ranks
 
 #: States and encoded pieces kept in each Python worker.
-MEMO = 400_000
+STATES = 60_000
+MEMO = 150_000
 BLOCK = 8_192
 #: After every rank.
 NEVER = 1 << 60
@@ -118,7 +119,7 @@ class ByteBpe:
         """The state with these threads, made if it is new."""
         found = self.states.get(threads)
         if found is None:
-            if len(self.states) >= MEMO:
+            if len(self.states) >= STATES:
                 for old in self.states.values():
                     old.clear()
                 self.states.clear()

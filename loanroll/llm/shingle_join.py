@@ -36,7 +36,7 @@ from loanroll.llm.components import connected_components
 from loanroll.llm.count_rtree import CountRTree, count_vector
 
 #: Words whose hash each Python worker remembers.
-MEMO = 400_000
+MEMO = 200_000
 #: N-grams in a block of a neighbourhood; a task holds two blocks at a time.
 BLOCK_NGRAMS = 1_000_000
 #: Similarity from which the search for candidates is certain to find every pair.

@@ -28,7 +28,7 @@ from loanroll.llm.words import lower_ascii, words_of
 CARRIER = b" = window carrier\n"
 WINDOW_BYTES = 48
 #: Windows kept with their result in each Python worker.
-MEMO = 400_000
+MEMO = 200_000
 
 ORDINARY_BYTES = 30_000
 TOXIC_BYTES = 600
