@@ -265,9 +265,12 @@ def collections_by_month(
     old_payments_normal: DataFrame,
     old_payments_hybrid: DataFrame,
     months: Sequence[_dt.date],
+    per_feed: bool = False,
 ) -> DataFrame:
     """Eligible totals per contract for each report month in ``months``.
 
+    With ``per_feed``, the feeds are totalled apart and ``feed`` names them.
+
     Eligibility depends on a payment only through its contract, received date,
     mode class and tag, so payments are summed over those keys before they
     meet the prior report. The partial aggregate runs map-side, which turns a
@@ -314,7 +317,11 @@ def collections_by_month(
         name=MONTH,
     )
     hybrid_sums = stamp(presum(hybrid_layout(hybrid), F.lit(None).cast("date")), months, name=MONTH)
-    sums = normal_sums.unionByName(hybrid_sums).drop("_pay_month")
+    sums = (
+        normal_sums.withColumn("feed", F.lit(NORMAL))
+        .unionByName(hybrid_sums.withColumn("feed", F.lit(HYBRID)))
+        .drop("_pay_month")
+    )
 
     profiles = prior_profiles(prior_report)
     joined = sums.join(profiles, F.col("contract_id") == F.col("_prior_contract_id"), "left")
@@ -332,4 +339,4 @@ def collections_by_month(
         )
         == "Y"
     )
-    return sum_collections(counted, ("contract_id", MONTH))
+    return sum_collections(counted, ("contract_id", MONTH, *(["feed"] if per_feed else [])))

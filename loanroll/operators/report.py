@@ -90,7 +90,7 @@ def corrected_contracts(inputs: LoanInputs, dates: Sequence[_dt.date]) -> DataFr
     return corrected.select(*CORRECTED_COLUMNS, REPORT_DATE)
 
 
-def report_collections(inputs: LoanInputs, dates: Sequence[_dt.date]) -> DataFrame:
+def report_collections(inputs: LoanInputs, dates: Sequence[_dt.date], per_feed: bool = False) -> DataFrame:
     return collections_by_month(
         inputs.prior_report,
         inputs.payments_normal,
@@ -98,6 +98,7 @@ def report_collections(inputs: LoanInputs, dates: Sequence[_dt.date]) -> DataFra
         inputs.old_payments_normal,
         inputs.old_payments_hybrid,
         month_starts(dates),
+        per_feed,
     )
 
 

@@ -16,11 +16,11 @@ from pyspark.sql.types import StringType
 
 from loanroll import config
 from loanroll.functions import buckets, dates, numbers, text
-from loanroll.operators import corrections, delinquency, payments, report, summaries
-from loanroll.operators.dating import REPORT_DATE, month_starts, stamp
+from loanroll.operators import corrections, delinquency, history, payments, report, summaries
+from loanroll.operators.dating import REPORT_DATE, stamp
 from loanroll.schemas import REPORT_COLUMNS
 from loanroll.sources import manifest as manifest_source
-from loanroll.sources.tables import read_table
+from loanroll.sources.tables import read_table, table_path
 
 PAYMENT_KEYS = ["feed", "payment_ref", "contract_id"]
 
@@ -579,18 +579,22 @@ def filter_considered(spark: SparkSession, tables_dir: str, report_date=None) ->
     return _considered(spark, tables_dir, d).select(*PAYMENT_KEYS, "emi", "lpp")
 
 
+def _feed_totals(spark: SparkSession, tables_dir: str, report_date) -> DataFrame:
+    """Counted totals per contract and feed; payments are summed before they are shuffled by contract."""
+    d = report_date_of(spark, report_date)
+    return report.report_collections(load_inputs(spark, tables_dir), [d], per_feed=True)
+
+
 def sum_normal_payments(spark: SparkSession, tables_dir: str, report_date=None) -> DataFrame:
     """Counted normal-feed totals per contract."""
-    d = report_date_of(spark, report_date)
-    counted = _considered(spark, tables_dir, d).where(F.col("feed") == payments.NORMAL)
-    return payments.sum_collections(counted)
+    totals = _feed_totals(spark, tables_dir, report_date).where(F.col("feed") == payments.NORMAL)
+    return totals.select("contract_id", "emi_collected", "lpp_collected")
 
 
 def sum_hybrid_payments(spark: SparkSession, tables_dir: str, report_date=None) -> DataFrame:
     """Counted hybrid-feed instalment totals per contract."""
-    d = report_date_of(spark, report_date)
-    counted = _considered(spark, tables_dir, d).where(F.col("feed") == payments.HYBRID)
-    return payments.sum_collections(counted).select("contract_id", "emi_collected")
+    totals = _feed_totals(spark, tables_dir, report_date).where(F.col("feed") == payments.HYBRID)
+    return totals.select("contract_id", "emi_collected")
 
 
 def union_by_name(spark: SparkSession, tables_dir: str, report_date=None) -> DataFrame:
@@ -633,7 +637,20 @@ def collections_by_bucket(spark: SparkSession, tables_dir: str, report_date=None
 def roll_matrix(spark: SparkSession, tables_dir: str, report_date=None) -> DataFrame:
     """Contracts and outstanding per opening bucket, projected bucket and roll."""
     d = report_date_of(spark, report_date)
-    return summaries.roll_matrix(report.daily_report(load_inputs(spark, tables_dir), [d]))
+    return summaries.roll_matrix(report.corrected_contracts(load_inputs(spark, tables_dir), [d]))
+
+
+def report_diff(
+    spark: SparkSession, tables_dir: str, before: str = "2024-06-22", after: str = "2024-06-23"
+) -> DataFrame:
+    """What changed for each contract between two published report dates."""
+    published = spark.read.parquet(table_path(tables_dir, "published_reports"))
+    return history.report_diff(published, _dt.date.fromisoformat(before), _dt.date.fromisoformat(after))
+
+
+def status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each contract's unbroken spells of one resolution status over all published reports."""
+    return history.status_history(spark.read.parquet(table_path(tables_dir, "published_reports")))
 
 
 def order_report(spark: SparkSession, tables_dir: str, report_date=None) -> DataFrame:

@@ -3,7 +3,9 @@
 Files are read as text with RFC 4180 quoting (a quote inside a quoted value is
 doubled) and multi-line values, then typed to the input's declared schema;
 no schema is ever inferred. Multi-line CSV cannot be split inside a file, so
-the read parallelises across files.
+the read parallelises across files. All files of a read must have the same
+header: Spark takes columns by position, so a file with another order or a
+missing column fails the read instead of shifting values.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
+        .option("enforceSchema", False)
         .csv(path)
     )
 

@@ -50,7 +50,7 @@ def write_report(report: DataFrame, path: str, dates: Sequence[_dt.date]) -> Non
     lineage is cut (a lost executor re-reads the staged files instead of
     recomputing the joins), and the per-date counts read one column of the
     staged files. The staging folder is removed once the report is published
-    or rejected.
+    or rejected. Without a checkpoint folder the report is cached instead.
 
     Rows keep their partitioning: every task writes its own rows of each date
     (Spark sorts them by date within the task), so a single date's report is
@@ -59,10 +59,12 @@ def write_report(report: DataFrame, path: str, dates: Sequence[_dt.date]) -> Non
     spark = report.sparkSession
     report = report.select(*REPORT_COLUMNS, REPORT_DATE)
     staging = _staging_folder(spark)
-    if staging is not None:
-        report.write.parquet(staging)
-        report = spark.read.parquet(staging)
     try:
+        if staging is None:
+            report = report.persist()
+        else:
+            report.write.parquet(staging)
+            report = spark.read.parquet(staging)
         counts = {
             r[REPORT_DATE]: r["rows"]
             for r in report.groupBy(REPORT_DATE).agg(F.count(F.lit(1)).alias("rows")).collect()
@@ -77,7 +79,9 @@ def write_report(report: DataFrame, path: str, dates: Sequence[_dt.date]) -> Non
             .parquet(path)
         )
     finally:
-        if staging is not None:
+        if staging is None:
+            report.unpersist()
+        else:
             _remove_staging(spark, staging)
 
 

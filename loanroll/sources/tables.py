@@ -26,12 +26,20 @@ def check_columns(name: str, present: list[str]) -> None:
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Select the declared columns of ``name`` in order, cast to their types.
 
+    Text in a column that is declared otherwise is read as in text files.
+
     Optional declared columns that the source lacks are added as nulls.
     """
+    # Imported here because the text readers use this module's column check.
+    from loanroll.sources.text_tables import typed_text
+
     check_columns(name, df.columns)
+    types = dict(df.dtypes)
     cols = []
     for field in INPUTS[name].fields:
-        if field.name in df.columns:
+        if types.get(field.name) == "string" and field.dataType.simpleString() != "string":
+            cols.append(typed_text(name, field).alias(field.name))
+        elif field.name in df.columns:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType, StringType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType, StringType, StructField
 
 from loanroll import config
 from loanroll.functions.dates import convert_to_date
@@ -43,15 +43,21 @@ def from_text(c: Column, data_type: DataType, strict_name: str | None = None) ->
     return c.try_cast(data_type)
 
 
+def typed_text(name: str, field: StructField) -> Column:
+    """A text column of input ``name`` read as its declared type."""
+    strict = f"{name}.{field.name}" if (name, field.name) in STRICT_INTEGERS else None
+    value = from_text(null_tokens(F.col(field.name).cast("string")), field.dataType, strict)
+    return value.cast(field.dataType)
+
+
 def conform_text(df: DataFrame, name: str) -> DataFrame:
     """All-text ``df`` brought to the declared schema of input ``name``."""
     check_columns(name, df.columns)
     cols = []
     for field in INPUTS[name].fields:
         if field.name in df.columns:
-            strict = f"{name}.{field.name}" if (name, field.name) in STRICT_INTEGERS else None
-            value = from_text(null_tokens(F.col(field.name).cast("string")), field.dataType, strict)
+            value = typed_text(name, field)
         else:
-            value = F.lit(None)
-        cols.append(value.cast(field.dataType).alias(field.name))
+            value = F.lit(None).cast(field.dataType)
+        cols.append(value.alias(field.name))
     return df.select(*cols)

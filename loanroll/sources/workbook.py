@@ -17,6 +17,7 @@ import sys
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -76,6 +77,13 @@ def _sheet_part(book: zipfile.ZipFile, sheet: str | None) -> tuple[str, str]:
     return chosen[0], part
 
 
+def plain_number(text: str) -> str:
+    """A stored number without exponent: 7.0000000000000007E-2 is how a sheet keeps 0.07."""
+    if "e" not in text.lower():
+        return text
+    return format(Decimal(repr(float(text))).normalize(), "f")
+
+
 def decode_sheet(content: bytes, sheet: str | None) -> Iterator[tuple[str, int, list[str | None]]]:
     """Rows of one sheet of an xlsx file as ``(sheet, row_no, cells)``."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
@@ -104,7 +112,7 @@ def decode_sheet(content: bytes, sheet: str | None) -> Iterator[tuple[str, int,
                     elif kind == "s":
                         value = shared[int(v.text)]
                     else:
-                        value = v.text
+                        value = plain_number(v.text) if kind in (None, "n") else v.text
                     cells.extend([None] * (col + 1 - len(cells)))
                     cells[col] = value
                 yield name, row_no, cells

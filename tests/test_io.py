@@ -10,6 +10,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from loanroll.sources.csv import read_text_csv
+from loanroll.sources.tables import conform
+from loanroll.sources.workbook import plain_number
 from loanroll.operators.dating import REPORT_DATE
 from loanroll.plans import daily, queries
 from loanroll.schemas import REPORT_COLUMNS
@@ -229,3 +232,23 @@ def test_missing_required_parquet_column(spark, tmp_path):
     make(spark, "prior_report", [{"contract_id": "A"}]).drop("coll_cat").write.parquet(path)
     with pytest.raises(tables.MissingColumnsError, match="coll_cat"):
         tables.read_parquet_table(spark, path, "prior_report")
+
+
+def test_csv_files_with_another_column_order_fail(spark, tmp_path):
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    (folder / "a.csv").write_text("contract_id,cih_flag\nLN1,Yes\n")
+    (folder / "b.csv").write_text("cih_flag,contract_id\nNo,LN2\n")
+    with pytest.raises(Exception, match="(?i)header|schema"):
+        read_text_csv(spark, str(folder)).collect()
+
+
+def test_stored_numbers_lose_their_exponent():
+    assert [plain_number(t) for t in ("7.0000000000000007E-2", "1.5e3", "45467", "0.07")] == ["0.07", "1500", "45467", "0.07"]
+
+
+def test_late_days_text_in_parquet_is_read_like_other_text(spark):
+    par = lambda days: conform(spark.createDataFrame([("LN1", days, "PAR", None, None, None)], "contract_id string, late_days string, ageing_for_par string, installment_amount string, due_date string, ageing_of_days string"), "par")
+    assert par("12.0").first().late_days == 12
+    with pytest.raises(Exception, match="late_days"):
+        par("twelve").collect()

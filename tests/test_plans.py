@@ -28,11 +28,16 @@ def test_payment_month_filter_reaches_the_scan(spark, tables):
 
 
 def test_collections_presum_before_the_prior_report_join(spark, tables):
-    plan = queries.combine_collections(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
-    aggregate = plan.find("Aggregate [contract_id#")
-    join = plan.find("Join LeftOuter")
-    assert aggregate != -1 and join != -1
-    assert plan.count("Aggregate") >= 3
+    for query in (queries.combine_collections, queries.sum_normal_payments, queries.union_by_name):
+        lines = query(spark, tables)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+        join = next(i for i, line in enumerate(lines) if "_prior_contract_id" in line and "Join LeftOuter" in line)
+        sums = [i for i, line in enumerate(lines) if "Aggregate [contract_id#" in line and "received_date" in line]
+        assert sums and all(i > join for i in sums[:1]) and depth(lines[sums[0]]) > depth(lines[join])
+
+
+def test_roll_matrix_reads_no_payments(spark, tables):
+    assert "payments_" not in _plan(queries.roll_matrix(spark, tables))
 
 
 def test_no_broadcast_is_forced_when_tables_are_large(spark, tables):
