@@ -30,8 +30,8 @@ from loanroll.llm.text_udf import score_texts
 from loanroll.llm.token_lengths import SPLIT, read_ranks
 
 #: States and encoded pieces kept in each Python worker.
-STATES = 60_000
-MEMO = 150_000
+STATES = 400_000
+MEMO = 120_000
 BLOCK = 8_192
 #: After every rank.
 NEVER = 1 << 60
