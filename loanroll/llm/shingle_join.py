@@ -7,8 +7,9 @@ groups they form:
    are represented by one of them from here on.
 2. Candidates. If two sets of a size class are similar enough, they differ in
    fewer than k elements. Their elements are dealt to k parts by hash, so at
-   least one part is the same in both. Documents that share a part are
-   connected into neighbourhoods.
+   least one part is the same in both. Short texts at lower thresholds share
+   two of their lowest n-gram hashes instead. Documents that share a part or
+   such a pair are connected into neighbourhoods.
 3. Inside a neighbourhood, a count-vector R-tree finds the sets whose overlap
    may suffice, and the sets themselves decide. Large neighbourhoods are worked
    on in pairs of blocks, and only links that connect something new are kept.
@@ -39,8 +40,10 @@ from loanroll.llm.count_rtree import CountRTree, count_vector
 MEMO = 200_000
 #: N-grams in a block of a neighbourhood; a task holds two blocks at a time.
 BLOCK_NGRAMS = 1_000_000
-#: Similarity from which the search for candidates is certain to find every pair.
+#: Similarity from which equal parts alone are certain to lead to every pair.
 EXACT_FROM = Fraction(7, 8)
+#: Below that, sets of up to so many n-grams are found by pairs of n-grams.
+SHORT = 40
 
 U = np.uint64
 
@@ -129,8 +132,8 @@ def _parts(ngrams: np.ndarray, similarity: Fraction) -> np.ndarray:
 
     From EXACT_FROM on, all parts count, and no similar pair is missed. Below,
     parts are so small that unrelated sets would share empty ones; those with
-    fewer than two n-grams are left out. A third of the parts of a pair just at
-    the threshold still agree, of which it needs one.
+    fewer than two n-grams are left out. Of two long sets just at the threshold,
+    a third of the parts still agree, and one is enough.
     """
     keys = []
     for number, k in size_classes(similarity, len(ngrams)):
@@ -144,8 +147,32 @@ def _parts(ngrams: np.ndarray, similarity: Fraction) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def _lowest_pairs(ngrams: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """Hashes of all pairs among the set's lowest n-grams.
+
+    Similar sets share at least ``similarity`` of the larger one. The two lowest
+    n-grams that they share can't come after the first ``n - similarity * n + 2``
+    of either, so they have a pair in common for every similarity over a half.
+    """
+    lowest = ngrams[: int(len(ngrams) * (1 - similarity)) + 2]
+    first, second = np.triu_indices(len(lowest), 1)
+    return _mix(lowest[first] * U(0x9E3779B97F4A7C15) + lowest[second])
+
+
+def _meeting_keys(ngrams: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """Keys of which similar sets have at least one in common."""
+    if similarity >= EXACT_FROM:
+        return _parts(ngrams, similarity)
+    keys = []
+    if len(ngrams) > SHORT:
+        keys.append(_parts(ngrams, similarity))
+    if len(ngrams) * similarity <= SHORT:
+        keys.append(_lowest_pairs(ngrams, similarity))
+    return np.concatenate(keys)
+
+
 def _shared_parts(texts: DataFrame, words: int, similarity: Fraction) -> DataFrame:
-    """``key`` and ``id`` of all parts; copies within a task are passed on once."""
+    """``key`` and ``id`` of all keys by which sets meet; copies within a task are passed on once."""
     #: Sets of equal size only link if they are equal, up to this size.
     least = int(similarity / (1 - similarity))
 
@@ -160,7 +187,7 @@ def _shared_parts(texts: DataFrame, words: int, similarity: Fraction) -> DataFra
                 if len(seen) >= MEMO:
                     seen.clear()
                 seen.add(digest)
-                keys.append(_parts(ngrams, similarity))
+                keys.append(_meeting_keys(ngrams, similarity))
                 ids.append(np.full(len(keys[-1]), i, np.int64))
                 if len(keys) >= 500:
                     yield _key_batch(keys, ids)

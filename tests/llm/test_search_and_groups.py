@@ -73,6 +73,23 @@ def test_groups_equal_brute_force(spark):
     assert {r.doc_id: (r.n_ngrams, r.component_id) for r in found.collect()} == groups_by_hand(texts, 3, 90)
 
 
+def test_short_and_long_sets_at_the_threshold_are_grouped(spark):
+    """Made-up words: in each pair, texts differ in as many five-word shingles as 0.8 allows."""
+    texts = []
+    for size in [*range(5, 60)] * 3 + [90, 200, 500]:
+        words = [f"w{len(texts)}-{i}" for i in range(size + 4)]
+        cut = size // 5  # the shorter text has four fifths of the shingles
+        texts += [(len(texts), " ".join(words)), (len(texts) + 1, " ".join(words[cut:]))]
+        either = size // 9  # both have shingles of their own
+        texts += [(len(texts), " ".join(words[either:] + ["tail"])), (len(texts) + 1, " ".join(["head"] + words[either:]))]
+    found = similar_documents(spark.createDataFrame(texts, "doc_id bigint, text string"))
+    # Only texts of one size have words in common, so each size is compared by itself.
+    expected = {}
+    for at in range(0, len(texts), 4):
+        expected |= groups_by_hand(texts[at : at + 4], 5, 80)
+    assert {r.doc_id: (r.n_ngrams, r.component_id) for r in found.collect()} == expected
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text = " ".join(f"w{i}" for i in range(80))
     rows = [(3, text, "a"), (1, text, None), (2, text + " more", "b"), (9, None, "c"), (8, "", "d"), (None, text, "e")]
