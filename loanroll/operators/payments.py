@@ -258,6 +258,42 @@ def sum_collections(considered: DataFrame, keys: Sequence[str] = ("contract_id",
 # Totals for the report --------------------------------------------------------
 
 
+def sums_to_judge(layout: DataFrame, *others: Column) -> DataFrame:
+    """Payments summed over all that decides whether they count, and over ``others``."""
+    return (
+        layout.where(F.col("contract_id").isNotNull())
+        .groupBy(
+            "contract_id",
+            "received_date",
+            is_auto_debit(F.col("payment_mode")).alias("auto_debit"),
+            "tagged",
+            *others,
+        )
+        .agg(F.sum("emi").alias("emi"), F.sum("lpp").alias("lpp"))
+    )
+
+
+def judged_totals(sums: DataFrame, prior_report: DataFrame, keys: Sequence[str] = ("contract_id",)) -> DataFrame:
+    """Eligible totals per key of ``sums_to_judge`` rows, once per prior-report row of the contract."""
+    profiles = prior_profiles(prior_report)
+    joined = sums.join(profiles, F.col("contract_id") == F.col("_prior_contract_id"), "left")
+    days = days_before_bounce(F.col("bounced_date"), F.col("received_date"))
+    copies = F.coalesce(F.col("_copies"), F.lit(1))
+    counted = joined.withColumns(
+        {"emi": F.col("emi") * copies, "lpp": F.col("lpp") * copies}
+    ).where(
+        eligibility(
+            F.col("tagged"),
+            excluded_pre_bounce(F.col("coll_cat"), days),
+            excluded_auto_debit(
+                F.col("coll_cat"), F.coalesce(F.col("has_cih_date"), F.lit(False)), F.col("auto_debit")
+            ),
+        )
+        == "Y"
+    )
+    return sum_collections(counted, keys)
+
+
 def collections_by_month(
     prior_report: DataFrame,
     payments_normal: DataFrame,
@@ -297,46 +333,16 @@ def collections_by_month(
         "narration",
     )
 
-    def presum(layout: DataFrame, month_key: Column) -> DataFrame:
-        return (
-            layout.where(F.col("contract_id").isNotNull())
-            .groupBy(
-                "contract_id",
-                "received_date",
-                is_auto_debit(F.col("payment_mode")).alias("auto_debit"),
-                "tagged",
-                month_key.alias("_pay_month"),
-            )
-            .agg(F.sum("emi").alias("emi"), F.sum("lpp").alias("lpp"))
-        )
-
     normal_sums = stamp(
-        presum(normal_layout(normal), F.trunc("payment_date", "month")),
+        sums_to_judge(normal_layout(normal), F.trunc("payment_date", "month").alias("_pay_month")),
         months,
         keep=lambda m: F.col("_pay_month") >= m,
         name=MONTH,
     )
-    hybrid_sums = stamp(presum(hybrid_layout(hybrid), F.lit(None).cast("date")), months, name=MONTH)
+    hybrid_sums = stamp(sums_to_judge(hybrid_layout(hybrid)), months, name=MONTH)
     sums = (
-        normal_sums.withColumn("feed", F.lit(NORMAL))
+        normal_sums.drop("_pay_month")
+        .withColumn("feed", F.lit(NORMAL))
         .unionByName(hybrid_sums.withColumn("feed", F.lit(HYBRID)))
-        .drop("_pay_month")
-    )
-
-    profiles = prior_profiles(prior_report)
-    joined = sums.join(profiles, F.col("contract_id") == F.col("_prior_contract_id"), "left")
-    days = days_before_bounce(F.col("bounced_date"), F.col("received_date"))
-    copies = F.coalesce(F.col("_copies"), F.lit(1))
-    counted = joined.withColumns(
-        {"emi": F.col("emi") * copies, "lpp": F.col("lpp") * copies}
-    ).where(
-        eligibility(
-            F.col("tagged"),
-            excluded_pre_bounce(F.col("coll_cat"), days),
-            excluded_auto_debit(
-                F.col("coll_cat"), F.coalesce(F.col("has_cih_date"), F.lit(False)), F.col("auto_debit")
-            ),
-        )
-        == "Y"
     )
-    return sum_collections(counted, ("contract_id", MONTH, *(["feed"] if per_feed else [])))
+    return judged_totals(sums, prior_report, ("contract_id", MONTH, *(["feed"] if per_feed else [])))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from loanroll.operators.dating import REPORT_DATE
 from loanroll.schemas import REPORT_COLUMNS
+from loanroll.sources.folders import remove_folder
 
 
 class EmptyReportError(RuntimeError):
@@ -31,13 +32,6 @@ def _staging_folder(spark: SparkSession) -> str | None:
     return f"{base.rstrip('/')}/report-staging/{uuid.uuid4().hex}"
 
 
-def _remove_staging(spark: SparkSession, folder: str) -> None:
-    """Delete a staging folder this module created, through the cluster's file system."""
-    sc = spark.sparkContext
-    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(folder)
-    hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(hadoop_path, True)
-
-
 def write_report(report: DataFrame, path: str, dates: Sequence[_dt.date]) -> None:
     """Write ``report`` (with ``report_date``) as one partition per date.
 
@@ -82,7 +76,7 @@ def write_report(report: DataFrame, path: str, dates: Sequence[_dt.date]) -> Non
         if staging is None:
             report.unpersist()
         else:
-            _remove_staging(spark, staging)
+            remove_folder(spark, staging)
 
 
 def read_report(spark: SparkSession, path: str, dates: Sequence[_dt.date]) -> DataFrame:

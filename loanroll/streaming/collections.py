@@ -6,18 +6,20 @@ report month up to date as files land, with the same rules as the daily
 report: the feed filters, old-payment tags and the payment judgement against
 the contract's rows in the prior report, which are static for the day.
 
-Each payment stream is joined to static tables only (the distinct old-payment
-keys and the prior report's judging profiles), then one streaming aggregate
-keeps the per-contract sums in the state store, partitioned by contract
-across the shuffle partitions. State therefore grows with the number of
-contracts that have payments, not with the number of payments. Every trigger
-publishes the complete totals; the sink overwrites its folder, so a replayed
-micro-batch after a failure writes the same result.
+The stream only tags payments and sums them by what decides whether they
+count: contract, received date, mode class and tag. A contract with a large
+share of all payments shrinks to a few rows per task before any shuffle, and
+the state grows with those sums, not with the payments. Every trigger then
+judges the sums against the prior report, as the daily report does, and
+publishes the complete totals in a folder of its own. Readers take the newest
+complete folder, so they never see totals half written. A micro-batch that is
+replayed after a failure writes its own folder again.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections import deque
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +27,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanroll.operators import payments
 from loanroll.schemas import INPUTS
+from loanroll.sources.folders import complete_folders, remove_folder
 from loanroll.sources.tables import conform
 
+BATCH = "batch-"
+#: Published totals that stay for readers that have just opened them.
+KEPT_TOTALS = 3
+
 
 def read_payment_stream(
     spark: SparkSession,
@@ -49,90 +56,51 @@ def read_payment_stream(
     return conform(reader.parquet(path), name)
 
 
-def counted_payments(
+def running_sums(
     payments_normal: DataFrame,
     payments_hybrid: DataFrame,
-    prior_report: DataFrame,
     old_payments_normal: DataFrame,
     old_payments_hybrid: DataFrame,
     report_date: _dt.date,
 ) -> DataFrame:
-    """Payments of both feeds that count for ``report_date``, weighted per prior row.
+    """Payments of both feeds for ``report_date``, tagged and summed until they can be judged.
 
-    Works on streaming or static payments. Each payment meets the distinct
-    judging profiles of its contract; ``emi`` and ``lpp`` are multiplied by
-    the number of prior rows with that profile, so the later sums equal the
-    sums over every payment and prior-row pair.
+    Works on streaming or static payments.
     """
-    d = F.lit(report_date)
-    normal = payments.tag_old_payments(
-        payments.filter_normal_feed(payments_normal, d),
-        payments.distinct_keys(old_payments_normal, "transaction_id"),
-        "transaction_id",
-    )
-    hybrid = payments.tag_old_payments(
-        payments.filter_transaction_events(payments_hybrid),
-        payments.distinct_keys(old_payments_hybrid, "narration"),
-        "narration",
-    )
-    layout = payments.normal_layout(normal).unionByName(payments.hybrid_layout(hybrid))
-    profiles = payments.prior_profiles(prior_report)
-    joined = layout.where(F.col("contract_id").isNotNull()).join(
-        profiles, F.col("contract_id") == F.col("_prior_contract_id"), "left"
-    )
-    copies = F.coalesce(F.col("_copies"), F.lit(1))
-    days = payments.days_before_bounce(F.col("bounced_date"), F.col("received_date"))
-    eligible = payments.eligibility(
-        F.col("tagged"),
-        payments.excluded_pre_bounce(F.col("coll_cat"), days),
-        payments.excluded_auto_debit(
-            F.col("coll_cat"),
-            F.coalesce(F.col("has_cih_date"), F.lit(False)),
-            payments.is_auto_debit(F.col("payment_mode")),
-        ),
-    )
-    return joined.where(eligible == "Y").select(
-        "contract_id",
-        (F.col("emi") * copies).alias("emi"),
-        (F.col("lpp") * copies).alias("lpp"),
+    tagged = payments.filtered_payments(
+        payments_normal, payments_hybrid, old_payments_normal, old_payments_hybrid, F.lit(report_date)
     )
-
-
-def running_collections(
-    payments_normal: DataFrame,
-    payments_hybrid: DataFrame,
-    prior_report: DataFrame,
-    old_payments_normal: DataFrame,
-    old_payments_hybrid: DataFrame,
-    report_date: _dt.date,
-) -> DataFrame:
-    """Per-contract totals (``contract_id``, ``emi_collected``, ``lpp_collected``)."""
-    counted = counted_payments(
-        payments_normal, payments_hybrid, prior_report, old_payments_normal, old_payments_hybrid, report_date
-    )
-    return payments.sum_collections(counted)
+    return payments.sums_to_judge(tagged)
 
 
 def start_running_collections(
-    totals: DataFrame,
+    sums: DataFrame,
+    prior_report: DataFrame,
     output_path: str,
     checkpoint_location: str,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Publish ``totals``, a streaming aggregate, to Parquet at ``output_path``.
+    """Publish the totals of ``running_sums`` rows under ``output_path``, one folder per trigger.
 
     With ``available_now`` the query processes every file present and stops;
     otherwise it runs on ``processing_time`` triggers (default as fast as
     files arrive). The checkpoint folder holds the offsets and the state
-    store, so a restarted query resumes where it stopped.
+    store, so a restarted query resumes where it stopped. Of the folders that
+    this run published, the last ``KEPT_TOTALS`` stay.
     """
+    published = deque()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        folder = f"{output_path}/{BATCH}{batch_id:012d}"
+        payments.judged_totals(batch, prior_report).write.mode("overwrite").parquet(folder)
+        if folder not in published:
+            published.append(folder)
+        if len(published) > KEPT_TOTALS:
+            remove_folder(sums.sparkSession, published.popleft())
 
     writer = (
-        totals.writeStream.outputMode("complete")
+        sums.writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_location)
         .queryName("running_collections")
@@ -142,3 +110,8 @@ def start_running_collections(
     elif processing_time is not None:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def read_running_collections(spark: SparkSession, output_path: str) -> DataFrame:
+    """The newest complete totals (``contract_id``, ``emi_collected``, ``lpp_collected``)."""
+    return spark.read.parquet(max(complete_folders(spark, f"{output_path}/{BATCH}*")))

@@ -54,18 +54,19 @@ def _land(spark, folder, name, rows, files):
 
 
 def _run(spark, landing, tmp, old_n, checkpoint, out):
-    totals = streaming.running_collections(
+    sums = streaming.running_sums(
         streaming.read_payment_stream(spark, f"{landing}/normal", "payments_normal", max_files_per_trigger=1),
         streaming.read_payment_stream(spark, f"{landing}/hybrid", "payments_hybrid"),
-        make(spark, "prior_report", PRIOR),
         make(spark, "old_payments_normal", old_n),
         make(spark, "old_payments_hybrid", []),
         D,
     )
-    query = streaming.start_running_collections(totals, out, checkpoint, available_now=True)
+    query = streaming.start_running_collections(
+        sums, make(spark, "prior_report", PRIOR), out, checkpoint, available_now=True
+    )
     query.awaitTermination()
     assert query.exception() is None
-    return rows_of(tuple(r) for r in spark.read.parquet(out).collect())
+    return rows_of(tuple(r) for r in streaming.read_running_collections(spark, out).collect())
 
 
 def _batch(spark, normal, old_n):
@@ -98,3 +99,9 @@ def test_running_totals_follow_landing_files(spark, tmp_path):
     assert got["K1"] == ("400.00", "12.00")
     assert got["K3"] == ("100.00", "3.00")
     assert "K4" not in got
+
+    # A folder without the marker of a finished write is still being written.
+    make(spark, "cih", []).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
+        f"{out}/batch-999999999999"
+    )
+    assert rows_of(tuple(r) for r in streaming.read_running_collections(spark, out).collect()) == second
