@@ -21,10 +21,13 @@ from loanroll.sources.dispatch import read_by_extension
 from loanroll.sources.report_store import read_report, write_report
 
 
-def load_run_inputs(spark: SparkSession, locations: dict[str, str]) -> LoanInputs:
-    """Every input read from its location with the reader its suffix names."""
+def load_run_inputs(spark: SparkSession, locations: dict[str, str], sheets: dict[str, str] | None = None) -> LoanInputs:
+    """Every input read from its location with the reader its suffix names.
+
+    ``sheets`` maps inputs to workbook sheets that aren't the usual ones.
+    """
     names = LoanInputs.__dataclass_fields__
-    return LoanInputs(**{n: read_by_extension(spark, locations[n], n) for n in names})
+    return LoanInputs(**{n: read_by_extension(spark, locations[n], n, (sheets or {}).get(n)) for n in names})
 
 
 def run_daily_report(
@@ -34,10 +37,15 @@ def run_daily_report(
     output_path: str,
     control_dir: str,
     inputs_root: str | None = None,
+    control_suffix: str = "parquet",
+    sheets: dict[str, str] | None = None,
 ) -> DataFrame:
     """Build and publish one date's report; return its partition read back.
 
-    The returned rows carry ``report_date``.
+    The returned rows carry ``report_date``. The hand-kept lists lie in
+    ``control_dir`` as Parquet, or as exported tabs with a ``control_suffix``
+    of ``csv``. ``sheets`` names workbook sheets that change from day to day,
+    such as that of ``payments_normal``.
 
     Fails when the manifest has no row for the date, when an input lacks a
     required column, when the report would be empty, or when the write fails.
@@ -45,8 +53,8 @@ def run_daily_report(
     """
     (d,) = report_dates(report_date)
     row = manifest_source.resolve_run_inputs(manifest, d)
-    locations = manifest_source.run_locations(row, inputs_root, control_dir)
-    report = daily_report(load_run_inputs(spark, locations), [d])
+    locations = manifest_source.run_locations(row, inputs_root, control_dir, control_suffix)
+    report = daily_report(load_run_inputs(spark, locations, sheets), [d])
     write_report(report, output_path, [d])
     return read_report(spark, output_path, [d])
 

@@ -14,7 +14,13 @@ from loanroll.sources.tables import conform, read_parquet_table
 from loanroll.sources.workbook import read_workbook_table
 
 # Sheet that holds each input inside a workbook; None means the first sheet.
-WORKBOOK_SHEETS = {"prior_report": "DATA", "cih": "CIH", "bounces": "Sheet1"}
+WORKBOOK_SHEETS = {
+    "prior_report": "DATA",
+    "cih": "CIH",
+    "bounces": "Sheet1",
+    "old_payments_normal": "old payment-Normal pool",
+    "old_payments_hybrid": "old payment-HYBD",
+}
 
 
 class UnsupportedExtensionError(ValueError):
@@ -25,13 +31,16 @@ def extension(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1].rsplit(".", 1)[-1]
 
 
-def read_by_extension(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Input ``name`` read from ``path`` by its suffix: parquet, csv or xlsx."""
+def read_by_extension(spark: SparkSession, path: str, name: str, sheet: str | None = None) -> DataFrame:
+    """Input ``name`` read from ``path`` by its suffix: parquet, csv or xlsx.
+
+    ``sheet`` names a workbook's sheet where it isn't the usual one.
+    """
     ext = extension(path)
     if ext == "parquet":
         return read_parquet_table(spark, path, name)
     if ext == "csv":
         return scan_csv(spark, path, name)
     if ext == "xlsx":
-        return conform(read_workbook_table(spark, path, WORKBOOK_SHEETS.get(name), name), name)
+        return conform(read_workbook_table(spark, path, sheet or WORKBOOK_SHEETS.get(name), name), name)
     raise UnsupportedExtensionError(f"Unsupported file extension: {ext}")

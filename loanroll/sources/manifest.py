@@ -12,8 +12,8 @@ import posixpath
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-# Manifest column → the input it locates. ``ots`` names a folder holding both
-# old-payment lists.
+# Manifest column → the input it locates. ``ots`` names a folder or a workbook
+# holding both old-payment lists.
 LOCATION_COLUMNS = {
     "input_drr": "prior_report",
     "par_report": "par",
@@ -72,11 +72,13 @@ def _join(root: str | None, location: str) -> str:
     return posixpath.join(root, location)
 
 
-def run_locations(row: Row, root: str | None, control_dir: str) -> dict[str, str]:
+def run_locations(row: Row, root: str | None, control_dir: str, control_suffix: str = "parquet") -> dict[str, str]:
     """File location of every input for a manifest row.
 
-    Relative locations are taken under ``root``. The old-payment folder and
-    the control folder hold one ``<input>.parquet`` per list.
+    Relative locations are taken under ``root``. The old payments
+    are one workbook (``.xlsx``) with a sheet per list, or a folder with one
+    ``<input>.parquet`` per list. The control folder holds one
+    ``<input>.<control_suffix>`` per list: ``csv`` for exported tabs.
     """
     values = row.asDict()
     missing = [c for c in (*LOCATION_COLUMNS, OLD_PAYMENTS_COLUMN) if not values.get(c)]
@@ -88,7 +90,7 @@ def run_locations(row: Row, root: str | None, control_dir: str) -> dict[str, str
     out = {name: _join(root, values[col]) for col, name in LOCATION_COLUMNS.items()}
     ots = _join(root, values[OLD_PAYMENTS_COLUMN])
     for name in OLD_PAYMENT_INPUTS:
-        out[name] = posixpath.join(ots, f"{name}.parquet")
+        out[name] = ots if ots.endswith(".xlsx") else posixpath.join(ots, f"{name}.parquet")
     for name in CONTROL_INPUTS:
-        out[name] = posixpath.join(control_dir, f"{name}.parquet")
+        out[name] = posixpath.join(control_dir, f"{name}.{control_suffix}")
     return out

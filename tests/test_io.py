@@ -8,6 +8,7 @@ import zipfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from loanroll.sources.csv import read_text_csv
@@ -15,7 +16,7 @@ from loanroll.sources.tables import conform
 from loanroll.sources.workbook import plain_number
 from loanroll.operators.dating import REPORT_DATE
 from loanroll.plans import daily, queries
-from loanroll.schemas import REPORT_COLUMNS
+from loanroll.schemas import INPUTS, REPORT_COLUMNS
 from loanroll.sources import control, csv, dispatch, manifest, report_store, tables, workbook
 from tests.conftest import day, make
 
@@ -227,6 +228,28 @@ def test_daily_job_from_manifest(spark, tmp_path, tables):
         daily.run_daily_report(spark, no_prior, "2024-06-24", out, control_dir=tables)
 
 
+def test_daily_inputs_from_workbooks_and_exported_tabs(spark, tmp_path):
+    """Made-up rows: both old-payment lists in one workbook, payments on a dated sheet, hand-kept lists as CSV."""
+    fields = {f.name: None for f in INPUTS["payments_normal"].fields} | {"contract_id": "LN1", "transaction_id": "T1", "excess": 0.07}
+    (tmp_path / "old.xlsx").write_bytes(
+        _xlsx({"old payment-HYBD": [["narration"], ["N1"]], "old payment-Normal pool": [["transaction id"], ["T1"]]})
+    )
+    (tmp_path / "pay.xlsx").write_bytes(_xlsx({"Notes": [["x"]], "Day 24": [list(fields), list(fields.values())]}))
+    (tmp_path / "cih_removal.csv").write_text("contract_id,cih_flag,cih_amount,cih_date\nLN1,No,5,2024-06-03\n")
+    for name in ("manual_reso", "manual_unreso"):
+        (tmp_path / f"{name}.csv").write_text("contract_id,override_date\nLN2,2024-06-04\n")
+    for name in ("prior_report", "par", "cih", "bounces", "payments_hybrid"):
+        make(spark, name, []).write.parquet(str(tmp_path / f"{name}.parquet"))
+    row = Row(**{c: f"{n}.parquet" for c, n in manifest.LOCATION_COLUMNS.items()} | {"payment": "pay.xlsx", "ots": "old.xlsx"})
+    locations = manifest.run_locations(row, str(tmp_path), str(tmp_path), "csv")
+    found = daily.load_run_inputs(spark, locations, {"payments_normal": "Day 24"})
+    assert found.old_payments_normal.first().transaction_id == "T1"
+    assert found.old_payments_hybrid.first().narration == "N1"
+    assert found.payments_normal.first().excess == Decimal("0.07")
+    assert found.cih_removal.first().contract_id == "LN1"
+    assert found.manual_unreso.first().contract_id == "LN2"
+
+
 def test_missing_required_parquet_column(spark, tmp_path):
     path = str(tmp_path / "prior_report.parquet")
     make(spark, "prior_report", [{"contract_id": "A"}]).drop("coll_cat").write.parquet(path)
