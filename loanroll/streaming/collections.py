@@ -86,7 +86,8 @@ def start_running_collections(
     With ``available_now`` the query processes every file present and stops;
     otherwise it runs on ``processing_time`` triggers (default as fast as
     files arrive). The checkpoint folder holds the offsets and the state
-    store, so a restarted query resumes where it stopped. Of the folders that
+    store, so a restarted query resumes where it stopped. A new checkpoint
+    folder counts triggers from the start and needs a new output path. Of the folders that
     this run published, the last ``KEPT_TOTALS`` stay.
     """
     published = deque()
