@@ -46,9 +46,9 @@ def write_report(report: DataFrame, path: str, dates: Sequence[_dt.date]) -> Non
     staged files. The staging folder is removed once the report is published
     or rejected. Without a checkpoint folder the report is cached instead.
 
-    Rows keep their partitioning: every task writes its own rows of each date
-    (Spark sorts them by date within the task), so a single date's report is
-    written by all tasks in parallel rather than gathered into one.
+    A single date's rows keep their partitioning and are written by all tasks in
+    parallel. Several dates are rebalanced by date first, or every task would
+    write a file for every date; a large date is still split over tasks.
     """
     spark = report.sparkSession
     report = report.select(*REPORT_COLUMNS, REPORT_DATE)
@@ -66,8 +66,11 @@ def write_report(report: DataFrame, path: str, dates: Sequence[_dt.date]) -> Non
         empty = [d.isoformat() for d in dates if not counts.get(d)]
         if empty:
             raise EmptyReportError(f"no report rows for {', '.join(empty)}; nothing written")
+        placed = report
+        if len(dates) > 1:
+            placed = spark.sql(f"SELECT /*+ REBALANCE({REPORT_DATE}) */ * FROM {{report}}", report=report)
         (
-            report.write.mode("overwrite")
+            placed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(REPORT_DATE)
             .parquet(path)
