@@ -31,9 +31,10 @@ WINDOW_BYTES = 48
 MEMO = 200_000
 
 ORDINARY_BYTES = 30_000
-TOXIC_BYTES = 600
-#: A toxic word must occur in this many training documents.
+#: Words in fewer training documents can't show that they are toxic.
 LEAST_DOCUMENTS = 3
+#: Share of the toxic dictionary that may be there by chance.
+FALSE_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -60,9 +61,10 @@ class _SavedBytes(dict):
     @staticmethod
     def _compressor(content: bytes):
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        log = max(15, len(content).bit_length())  # the tables hold every place of the dictionary
         params = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_GREEDY, min_match=5, hash_log=14, chain_log=15,
-            search_log=5, window_log=17, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+            strategy=zstandard.STRATEGY_GREEDY, min_match=5, hash_log=log - 1, chain_log=log,
+            search_log=log - 10, window_log=log + 2, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
             write_content_size=0, write_checksum=0, write_dict_id=0,
         )
         dictionary.precompute_compress(compression_params=params)
@@ -164,13 +166,17 @@ def _fit(sample: DataFrame) -> ToxicityModel:
         .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o"))
         .persist()
     )
-    # How much more often toxic documents use the word, weighted by how often they do.
-    lift = (F.col("t") / toxic) * F.log((F.col("t") + 0.5) / toxic * ordinary / (F.col("o") + 0.5))
+    chance = _log_chance(toxic / (toxic + ordinary))
+    tested = counts.where(F.col("t") + F.col("o") >= LEAST_DOCUMENTS)
+    # One row per pair of document counts.
+    pairs = tested.groupBy("t", "o").count().select(chance.alias("p"), "count").collect()
+    limit = _significant([(r.p, r["count"]) for r in pairs], sum(r["count"] for r in pairs))
     common = counts.where("o > 0").orderBy(F.desc("o"), "word").limit(ORDINARY_BYTES // 2)
-    marked = counts.where(F.col("t") >= LEAST_DOCUMENTS).where(lift > 0).orderBy(F.desc(lift), "word").limit(TOXIC_BYTES)
+    # The sample's row bound bounds these words.
+    marked = sorted((r.p, r.word) for r in tested.select("word", chance.alias("p")).where(F.col("p") <= limit).collect())
     contents = [
-        _dictionary([r.word.encode() for r in rows.select("word").collect()], size)
-        for rows, size in ((common, ORDINARY_BYTES), (marked, TOXIC_BYTES))
+        _dictionary([r.word.encode() for r in common.select("word").collect()], ORDINARY_BYTES),
+        _dictionary([word.encode() for _, word in marked]),
     ]
     counts.unpersist()
     held = sample.where("part = 0").select(
@@ -181,14 +187,38 @@ def _fit(sample: DataFrame) -> ToxicityModel:
     return ToxicityModel(*contents, *_logistic(rows))
 
 
-def _dictionary(words: list[bytes], size: int) -> bytes:
+def _log_chance(share: float) -> Column:
+    """Log of a bound on how likely ``t`` or more of a word's ``t + o`` documents are toxic by chance.
+
+    ``share`` is that of toxic documents among all. The bound is Chernoff's.
+    """
+    t, o = F.col("t").cast("double"), F.col("o").cast("double")
+    part = lambda n, expected: F.when(n > 0, n * F.log(n / (t + o) / expected)).otherwise(0.0)
+    return F.when(t > share * (t + o), -part(t, share) - part(o, 1 - share)).otherwise(0.0)
+
+
+def _significant(found: list[tuple[float, int]], tested: int) -> float:
+    """The largest log chance at which no more than FALSE_SHARE of what is taken is expected to be false.
+
+    ``found`` has log chances and how many words have each (Benjamini and Hochberg's procedure).
+    """
+    limit, taken = -math.inf, 0
+    for p, count in sorted(found):
+        taken += count
+        if p <= math.log(FALSE_SHARE * taken / tested):
+            limit = p
+    return limit
+
+
+def _dictionary(words: list[bytes], size: float = math.inf) -> bytes:
     """The first words that fit, the best last: near matches are the cheapest to refer to."""
-    content = b""
+    kept, used = [], 0
     for word in words:
-        if len(content) + len(word) + 1 > size:
+        used += len(word) + 1
+        if used > size:
             break
-        content = word + b" " + content
-    return b" " + content
+        kept.append(word)
+    return b" " + b"".join(word + b" " for word in reversed(kept))
 
 
 def _logistic(rows) -> tuple[float, float, float]:
@@ -197,10 +227,17 @@ def _logistic(rows) -> tuple[float, float, float]:
     y = np.array([r.toxic for r in rows], dtype=float)
     w = np.zeros(3)
     ridge = np.diag([1e-3, 1e-2, 1e-1])
+
+    def loss(w):
+        return np.logaddexp(0, x @ w).sum() - y @ (x @ w) + w @ ridge @ w / 2
+
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (y - p) - ridge @ w)
-        w += np.clip(step, -5, 5)
+        # Where saved bytes tell the labels apart without error, a whole step can overshoot.
+        while np.abs(step).max() >= 1e-6 and loss(w + step) > loss(w):
+            step /= 2
+        w += step
         if np.abs(step).max() < 1e-6:
             break
     return tuple(float(v) for v in w)
