@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from loanroll.llm.byte_bpe import encoding_digests
 from loanroll.llm.chat_format import format_conversations, masked_text
+from loanroll.llm.checkpoints import checkpointed
 from loanroll.llm.class_ngrams import score_documents, train_class_model
 from loanroll.llm.license_notices import license_notices
+from loanroll.llm.near_copies import near_copies
 from loanroll.llm.quality_rules import BASE_POLICY, FULL_POLICY, ledger_entry, passes
 from loanroll.llm.shingle_join import similar_documents
+from loanroll.llm.source_divergence import source_divergence
 from loanroll.llm.source_mix import mix_sources
 from loanroll.llm.token_lengths import length_histogram, token_count
 from loanroll.llm.toxicity import toxicity, train_toxicity
+from loanroll.llm.vector_codes import compress_vectors
 from loanroll.llm.vector_search import quantised, top_products
 from loanroll.llm.words import count_words
 
@@ -109,3 +113,26 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train_toxicity(documents, labels.where(_fold(3) != 1))
     scored = documents.select("doc_id", (_fold(3) == 1).alias("held_out"), toxicity("text", model).alias("t"))
     return scored.select("doc_id", "held_out", "t.*")
+
+
+def diverging_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the ten terms that mark each source."""
+    return source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def coded_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of all embeddings in 16 parts of 64 entries, with the error of each vector and of its label."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "label", quantised(F.col("embedding"), 256).alias("vector"))
+    found = compress_vectors(vectors)
+    digits = F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    coded = checkpointed(found.rows.select("vec_id", "label", F.array_join(digits, "").alias("code"), F.col("code_error").alias("error")))
+    of_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(found.codebooks_sha256).alias("codebooks_sha256")
+    )
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.8 or more over two-word shingles; the first of each is kept."""
+    groups = near_copies(_table(spark, tables_dir, "documents"), words=2, similarity="0.8")
+    return groups.withColumnRenamed("n_ngrams", "n_shingles").withColumn("kept", F.col("doc_id") == F.col("component_id"))
