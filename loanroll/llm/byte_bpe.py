@@ -19,7 +19,6 @@ from __future__ import annotations
 import codecs
 import hashlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import pyarrow as pa
@@ -173,9 +172,8 @@ class ByteBpe:
         yield decoder.decode(b"", final=True)
 
 
-@lru_cache(maxsize=2)
 def open_bpe(ranks: str, folder: str | None = None) -> ByteBpe:
-    """The encoder of a rank file, made once per process."""
+    """A new encoder of a rank file."""
     return ByteBpe(read_ranks(ranks, folder))
 
 

@@ -1,11 +1,13 @@
 """Arrow UDFs that score one text at a time.
 
 Spark partitions the texts and hands them over in Arrow batches; the scorer is
-opened once per Python worker and reused by its later tasks.
+opened once per Python worker and reused by its later tasks. A worker keeps one
+scorer: before it opens another, it drops the last one with all that it cached.
 """
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -13,6 +15,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+_OPENED: dict[tuple, Callable[[bytes], tuple]] = {}
+
+
+def _opened(open_scorer: Callable[..., Callable[[bytes], tuple]], args: tuple) -> Callable[[bytes], tuple]:
+    key = (open_scorer.__module__, open_scorer.__qualname__, args)
+    if key not in _OPENED:
+        _OPENED.clear()
+        gc.collect()  # cached states refer to each other
+        _OPENED[key] = open_scorer(*args)
+    return _OPENED[key]
+
 
 def score_texts(
     text: Column | str,
@@ -23,13 +36,13 @@ def score_texts(
     """A struct column with ``fields`` for each text; a null text counts as empty.
 
     ``open_scorer(*args)`` returns the function that maps a text's UTF-8 bytes
-    to the values of the fields. It should cache what is costly to set up. The
+    to the values of the fields; its arguments are hashable. The
     column is marked non-deterministic so that a filter on one of its fields
     doesn't make Spark score the text again.
     """
 
     def run(texts: pa.Array) -> pa.Array:
-        score = open_scorer(*args)
+        score = _opened(open_scorer, args)
         rows = [score(t or b"") for t in texts.cast(pa.binary()).to_pylist()]
         columns = zip(*rows) if rows else [[] for _ in fields]
         return pa.StructArray.from_arrays(

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -83,7 +82,6 @@ class _SavedBytes(dict):
         return saved
 
 
-@lru_cache(maxsize=2)
 def _open_evidence(ordinary: bytes, toxic: bytes):
     saved = _SavedBytes(ordinary, toxic).__getitem__
 
