@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from loanroll import config
 from loanroll.functions.text import ascii_trim
 
-_ISO = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-_SLASHED = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_SERIAL = r"^[0-9]+(\.[0-9]+)?$"
+_ISO = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+_SLASHED = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+_SERIAL = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def as_date(value: _dt.date | str | Column) -> Column:

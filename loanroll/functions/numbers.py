@@ -16,7 +16,7 @@ from loanroll.functions.text import ascii_trim
 MONEY = DecimalType(18, 2)
 
 # A decimal number with an optional sign and an optional fraction.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def is_decimal_text(c: Column) -> Column:

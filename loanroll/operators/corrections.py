@@ -37,9 +37,18 @@ def prepare_cih(cih: DataFrame, report_date: Column) -> DataFrame:
     )
 
 
+#: Optional column with a contract's cash-in-hand date as yesterday's report spells it.
+DATE_AS_WRITTEN = "cih_date_as_written"
+
+
 def _overlay(left: DataFrame, right: DataFrame, keys: list[str], fields: dict[str, Column]) -> DataFrame:
-    """Left join ``right`` on ``keys``; matched rows take ``fields`` from it, nulls included."""
+    """Left join ``right`` on ``keys``; matched rows take ``fields`` from it, nulls included.
+
+    A matched row gets a new date, so it loses the old one as written.
+    """
     marker = "_overlay_hit"
+    if DATE_AS_WRITTEN in left.columns:
+        fields = fields | {DATE_AS_WRITTEN: F.lit(None)}
     joined = left.join(right.withColumn(marker, F.lit(True)), keys, "left")
     hit = F.col(marker).isNotNull()
     return joined.withColumns(

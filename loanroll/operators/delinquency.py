@@ -26,6 +26,11 @@ from loanroll.functions.text import in_list
 from loanroll.operators.dating import REPORT_DATE, stamp
 
 
+def in_pool(pools: Iterable[str] = config.POOLS) -> Column:
+    """Whether a contract is in one of the covered co-lending pools; false without a pool."""
+    return in_list(F.col("colend_ratio"), pools)
+
+
 def filter_pool(prior_report: DataFrame, pools: Iterable[str] = config.POOLS) -> DataFrame:
     """Contracts of the covered co-lending pools, matched exactly."""
     return prior_report.where(F.col("colend_ratio").isin(list(pools)))

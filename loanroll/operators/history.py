@@ -31,15 +31,14 @@ def report_diff(published: DataFrame, before: _dt.date, after: _dt.date) -> Data
 
     def state(side: str) -> list:
         on = F.col("report_date") == F.lit(dates[side])
-        labels = [F.array_join(F.sort_array(F.collect_set(F.when(on, F.col(c)))), "|").alias(f"{c}_{side}") for c in LABELS]
+        sets = [F.sort_array(F.collect_set(F.when(on, F.col(c)))) for c in LABELS]
+        labels = [F.when(F.size(s) > 0, F.array_join(s, "|")).alias(f"{c}_{side}") for c, s in zip(LABELS, sets)]
         amounts = [F.max(F.when(on, F.col(c))).alias(f"{c}_{side}") for c in AMOUNTS]
         return [F.max(on).alias(f"on_{side}"), *labels, *amounts]
 
     states = (
         published.where(F.col("report_date").isin(before, after)).groupBy("contract_id").agg(*state("before"), *state("after"))
     )
-    # Joined labels are empty only where there was none.
-    states = states.withColumns({f"{c}_{s}": F.nullif(F.col(f"{c}_{s}"), F.lit("")) for c in LABELS for s in dates})
     differs = F.lit(False)
     for c in (*LABELS, *AMOUNTS):
         differs = differs | ~F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after"))

@@ -32,24 +32,44 @@ MONTH = "month_start"
 # Feed filters -----------------------------------------------------------------
 
 
+def from_month(report_date: Column) -> Column:
+    """Dated on or after the first of the report month; false without a date."""
+    return F.coalesce(F.col("payment_date") >= F.trunc(report_date, "month"), F.lit(False))
+
+
+def is_balance_transfer() -> Column:
+    """The balance-transfer mode, matched case-sensitively."""
+    return F.col("payment_mode").eqNullSafe(config.BALANCE_TRANSFER_MODE)
+
+
+def is_relief() -> Column:
+    """A narration that mentions the relief fund in any case."""
+    return contains_text(F.col("narration"), config.RELIEF_FUND_PHRASE)
+
+
+def is_transaction() -> Column:
+    """An event type of 'transaction' in any case, untrimmed."""
+    return equals_lower(F.col("event_type"), config.TRANSACTION_EVENT)
+
+
 def filter_payments_from_month(payments_normal: DataFrame, report_date: Column) -> DataFrame:
     """Normal payments dated on or after the first of the report month; no upper bound."""
     return payments_normal.where(F.col("payment_date") >= F.trunc(report_date, "month"))
 
 
 def filter_balance_transfers(payments_normal: DataFrame) -> DataFrame:
-    """Drop the balance-transfer mode, matched case-sensitively; null modes stay."""
-    return payments_normal.where(~F.col("payment_mode").eqNullSafe(config.BALANCE_TRANSFER_MODE))
+    """Drop the balance-transfer mode; null modes stay."""
+    return payments_normal.where(~is_balance_transfer())
 
 
 def filter_relief_narration(payments_normal: DataFrame) -> DataFrame:
-    """Drop narrations mentioning the relief fund in any case; null narrations stay."""
-    return payments_normal.where(~contains_text(F.col("narration"), config.RELIEF_FUND_PHRASE))
+    """Drop narrations mentioning the relief fund; null narrations stay."""
+    return payments_normal.where(~is_relief())
 
 
 def filter_transaction_events(payments_hybrid: DataFrame) -> DataFrame:
-    """Hybrid events whose type is 'transaction' in any case, untrimmed."""
-    return payments_hybrid.where(equals_lower(F.col("event_type"), config.TRANSACTION_EVENT))
+    """Hybrid events that are transactions."""
+    return payments_hybrid.where(is_transaction())
 
 
 def filter_normal_feed(payments_normal: DataFrame, report_date: Column) -> DataFrame:
@@ -94,7 +114,7 @@ def split_normal(payments_normal: DataFrame) -> tuple[Column, Column]:
     return emi, F.col("charges").cast(MONEY)
 
 
-def normal_layout(payments_normal: DataFrame) -> DataFrame:
+def normal_layout(payments_normal: DataFrame, *others: str | Column) -> DataFrame:
     emi, lpp = split_normal(payments_normal)
     cols = [
         F.lit(NORMAL).alias("feed"),
@@ -108,10 +128,10 @@ def normal_layout(payments_normal: DataFrame) -> DataFrame:
     ]
     if "tagged" in payments_normal.columns:
         cols.append("tagged")
-    return payments_normal.select(*cols)
+    return payments_normal.select(*cols, *others)
 
 
-def hybrid_layout(payments_hybrid: DataFrame) -> DataFrame:
+def hybrid_layout(payments_hybrid: DataFrame, *others: str | Column) -> DataFrame:
     cols = [
         F.lit(HYBRID).alias("feed"),
         F.col("event_id").cast("string").alias("payment_ref"),
@@ -124,7 +144,7 @@ def hybrid_layout(payments_hybrid: DataFrame) -> DataFrame:
     ]
     if "tagged" in payments_hybrid.columns:
         cols.append("tagged")
-    return payments_hybrid.select(*cols)
+    return payments_hybrid.select(*cols, *others)
 
 
 def split_payment(payments_normal: DataFrame, payments_hybrid: DataFrame) -> DataFrame:

@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 
 from loanroll import config
 from loanroll.functions.numbers import MONEY
-from loanroll.operators.corrections import apply_corrections, bounced_rows, correct_contracts
+from loanroll.operators.corrections import (
+    DATE_AS_WRITTEN,
+    apply_corrections,
+    bounced_rows,
+    correct_contracts,
+    filter_bounce_status,
+)
 from loanroll.operators.dating import REPORT_DATE, month_starts
-from loanroll.operators.delinquency import classify_contracts, filter_pool
+from loanroll.operators.delinquency import classify_contracts, filter_pool, in_pool
 from loanroll.operators.payments import MONTH, collections_by_month
-from loanroll.schemas import CORRECTED_COLUMNS, REPORT_COLUMNS
+from loanroll.schemas import CORRECTED_COLUMNS, INPUTS, REPORT_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -135,3 +141,36 @@ def daily_report(inputs: LoanInputs, dates: Sequence[_dt.date]) -> DataFrame:
     with_totals = contracts_with_collections(inputs, dates)
     published = with_totals.withColumn("reso_status", final_status(F.col("cih_reso")))
     return published.select(*REPORT_COLUMNS, REPORT_DATE)
+
+
+def next_prior_report(inputs: LoanInputs, date: _dt.date) -> DataFrame:
+    """The prior report that the next day's run starts from.
+
+    It holds the day's corrected contracts with their published status, the prior rows
+    outside the covered pools as they are (payments are judged by them too), and the newly
+    bounced contracts that no prior row names, with their bounce date. So no contract of
+    the prior report is lost. Dates that a row has from the prior report stay as written
+    there; new ones are written as ``yyyy-MM-dd``. Repeated rows stay.
+    """
+    columns = INPUTS["prior_report"].fieldNames()
+    prior = inputs.prior_report
+    classified = classify_contracts(prior.withColumn(DATE_AS_WRITTEN, F.col("cih_date")), inputs.par, [date])
+    corrected = apply_corrections(
+        classified, inputs.cih, inputs.cih_removal, inputs.manual_reso, inputs.manual_unreso, [date]
+    ).withColumns(
+        {
+            "reso_status": final_status(F.col("cih_reso")),
+            "cih_date": F.coalesce(DATE_AS_WRITTEN, F.col("cih_date").cast("string")),
+        }
+    )
+    outside = prior.where(~in_pool())
+    bounced = (
+        filter_bounce_status(inputs.bounces)
+        .join(prior.select("contract_id").distinct(), "contract_id", "left_anti")
+        .select("contract_id", F.col("bounce_date").cast("string").alias("bounced_date"))
+    )
+    return (
+        corrected.select(columns)
+        .unionByName(outside.select(columns))
+        .unionByName(bounced, allowMissingColumns=True)
+    )

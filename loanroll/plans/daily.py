@@ -15,10 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loanroll.operators.dating import report_dates
-from loanroll.operators.report import LoanInputs, daily_report
+from loanroll.operators.report import LoanInputs, daily_report, next_prior_report
 from loanroll.sources import manifest as manifest_source
 from loanroll.sources.dispatch import read_by_extension
-from loanroll.sources.report_store import read_report, write_report
+from loanroll.sources.report_store import read_report, write_prior_report, write_report
+from loanroll.sources.tables import read_parquet_table
 
 
 def load_run_inputs(spark: SparkSession, locations: dict[str, str], sheets: dict[str, str] | None = None) -> LoanInputs:
@@ -59,6 +60,21 @@ def run_daily_report(
     return read_report(spark, output_path, [d])
 
 
+def carry_forward(
+    spark: SparkSession, inputs: LoanInputs, report_date: _dt.date | str, path: str, next_date: _dt.date | str | None = None
+) -> DataFrame:
+    """Write the prior report of the next run from a day's inputs; return it read back.
+
+    The next run is that of ``next_date``, the day after ``report_date`` if not given. Its
+    manifest row lists ``prior_report_location(path, next_date)``. A rerun replaces
+    exactly that prior report.
+    """
+    (d,) = report_dates(report_date)
+    (following,) = report_dates(next_date or d + _dt.timedelta(days=1))
+    location = write_prior_report(next_prior_report(inputs, d), path, following)
+    return read_parquet_table(spark, location, "prior_report")
+
+
 def backfill_report(
     spark: SparkSession,
     inputs: LoanInputs,

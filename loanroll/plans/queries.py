@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 
 from loanroll import config
 from loanroll.functions import buckets, dates, numbers, text
-from loanroll.operators import corrections, delinquency, history, payments, report, summaries
+from loanroll.operators import audits, corrections, delinquency, history, payments, recovery, report, summaries
 from loanroll.operators.dating import REPORT_DATE, stamp
 from loanroll.schemas import REPORT_COLUMNS
 from loanroll.sources import manifest as manifest_source
@@ -653,6 +653,24 @@ def status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.status_history(spark.read.parquet(table_path(tables_dir, "published_reports")))
 
 
+def bounce_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bounced contract's bounced money that is still open, and since when."""
+    names = ("bounces", "payments_normal", "payments_hybrid")
+    return recovery.bounce_recovery(*(_t(spark, tables_dir, n) for n in names))
+
+
+def reconcile_collections(spark: SparkSession, tables_dir: str, report_date=None) -> DataFrame:
+    """All money in both payment feeds by what becomes of it."""
+    d = report_date_of(spark, report_date)
+    return audits.reconcile_collections(load_inputs(spark, tables_dir), F.lit(d))
+
+
+def audit_corrections(spark: SparkSession, tables_dir: str, report_date=None) -> DataFrame:
+    """Whether each correction of the day took effect and, if not, why."""
+    d = report_date_of(spark, report_date)
+    return audits.audit_corrections(load_inputs(spark, tables_dir), F.lit(d))
+
+
 def order_report(spark: SparkSession, tables_dir: str, report_date=None) -> DataFrame:
     """The daily report in ascending contract id order, as exported."""
     return report_rows(spark, tables_dir, report_date).orderBy("contract_id")

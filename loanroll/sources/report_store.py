@@ -21,6 +21,10 @@ from loanroll.schemas import REPORT_COLUMNS
 from loanroll.sources.folders import remove_folder
 
 
+#: Partition column of the prior reports, one per run.
+PRIOR = "prior_report_of"
+
+
 class EmptyReportError(RuntimeError):
     """A report with no rows would leave a stale partition in place."""
 
@@ -82,6 +86,28 @@ def write_report(report: DataFrame, path: str, dates: Sequence[_dt.date]) -> Non
             remove_folder(spark, staging)
 
 
+def prior_report_location(path: str, run_date: _dt.date) -> str:
+    """Where ``write_prior_report`` puts the prior report of a run; the run manifest can list it."""
+    return f"{path.rstrip('/')}/{PRIOR}={run_date.isoformat()}.parquet"
+
+
+def write_prior_report(prior: DataFrame, path: str, run_date: _dt.date) -> str:
+    """Write the prior report that the run of ``run_date`` reads; return its location.
+
+    Each run has a partition of its own under ``path``, named so that its location ends in
+    ``.parquet``. A rerun replaces that partition only, and a stopped one leaves it as it
+    was.
+    """
+    (
+        prior.withColumn(PRIOR, F.lit(f"{run_date.isoformat()}.parquet"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PRIOR)
+        .parquet(path)
+    )
+    return prior_report_location(path, run_date)
+
+
 def read_report(spark: SparkSession, path: str, dates: Sequence[_dt.date]) -> DataFrame:
     """The partitions of ``dates`` read back, with ``report_date`` as a column."""
     df = spark.read.parquet(path)

@@ -3,7 +3,7 @@
 Spreadsheet exports carry every value as text. Each declared column is read
 with a converter that tolerates spreadsheet habits: money may have thousands
 commas, dates may be serial numbers, and missing cells may be written
-``NA``, ``N/A`` or ``#N/A``. PAR late days are the exception: text that is
+``NA``, ``N/A`` or ``#N/A``, but for the hand-kept lists, which are taken as typed. PAR late days are the exception: text that is
 not a number fails the job, because reading it as missing would call a late
 contract current.
 """
@@ -22,6 +22,8 @@ from loanroll.sources.tables import check_columns
 
 # Columns whose unreadable text must stop the job.
 STRICT_INTEGERS = {("par", "late_days")}
+# Hand-kept lists, whose text is never taken for a missing value.
+AS_TYPED = {"cih_removal", "manual_reso", "manual_unreso"}
 
 
 def null_tokens(c: Column) -> Column:
@@ -29,6 +31,11 @@ def null_tokens(c: Column) -> Column:
     return F.when(c.isin(list(config.NULL_TOKENS)), F.lit(None).cast(StringType())).otherwise(c)
 
 
+def empty_to_null(c: Column) -> Column:
+    """Text with empty cells read as null and all else as typed."""
+    return F.when(c != "", c)
+
+
 def from_text(c: Column, data_type: DataType, strict_name: str | None = None) -> Column:
     if isinstance(data_type, StringType):
         return c
@@ -37,7 +44,7 @@ def from_text(c: Column, data_type: DataType, strict_name: str | None = None) ->
     if isinstance(data_type, IntegerType):
         return require_int(c, strict_name) if strict_name else to_int(c)
     if isinstance(data_type, LongType):
-        return F.when(F.trim(c).rlike(r"^[+-]?[0-9]+$"), F.trim(c).try_cast(LongType()))
+        return F.when(F.trim(c).rlike(r"^[+-]?[0-9]+\z"), F.trim(c).try_cast(LongType()))
     if isinstance(data_type, DateType):
         return convert_to_date(c)
     return c.try_cast(data_type)
@@ -46,7 +53,8 @@ def from_text(c: Column, data_type: DataType, strict_name: str | None = None) ->
 def typed_text(name: str, field: StructField) -> Column:
     """A text column of input ``name`` read as its declared type."""
     strict = f"{name}.{field.name}" if (name, field.name) in STRICT_INTEGERS else None
-    value = from_text(null_tokens(F.col(field.name).cast("string")), field.dataType, strict)
+    missing = empty_to_null if name in AS_TYPED else null_tokens
+    value = from_text(missing(F.col(field.name).cast("string")), field.dataType, strict)
     return value.cast(field.dataType)
 
 

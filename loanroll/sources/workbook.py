@@ -25,13 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from loanroll.schemas import INPUTS
+from loanroll.sources import headers, tables
 from loanroll.sources.headers import canonical_headers
 from loanroll.sources.tables import check_columns
 from loanroll.sources.text_tables import conform_text
 
-# The decoder runs in Python workers; shipping this module with the task means
+# The decoder runs in Python workers; shipping these modules with the task means
 # executors need no separate install of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+for _module in (sys.modules[__name__], headers, tables):
+    cloudpickle.register_pickle_by_value(_module)
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _DOC_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -154,6 +157,17 @@ def _decoder(sheet: str | None, first_row_only: bool):
     return decode
 
 
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """``path`` and ``content`` of every xlsx file under ``path``."""
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.xlsx")
+        .option("recursiveFileLookup", True)
+        .load(path)
+        .select("path", "content")
+    )
+
+
 def scan_workbook_sheet(
     spark: SparkSession, path: str, sheet: str | None = None, first_row_only: bool = False
 ) -> DataFrame:
@@ -162,44 +176,42 @@ def scan_workbook_sheet(
     With ``first_row_only`` each file stops after its first row, its header,
     so reading the headers parses only the start of each sheet.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xlsx")
-        .option("recursiveFileLookup", True)
-        .load(path)
-        .select("path", "content")
-    )
-    return files.mapInArrow(_decoder(sheet, first_row_only), SHEET_ROWS)
+    return _files(spark, path).mapInArrow(_decoder(sheet, first_row_only), SHEET_ROWS)
+
+
+def _table_decoder(sheet: str | None, name: str):
+    """Decodes sheets into the declared columns of input ``name``, each file by its own header."""
+    columns = INPUTS[name].fieldNames()
+    schema = pa.schema([(c, pa.string()) for c in columns])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch.column("content"):
+                rows, header = [], None
+                for _, _, cells in decode_sheet(content.as_py(), sheet):
+                    if header is None:
+                        header = canonical_headers(name, [c or "" for c in cells])
+                        check_columns(name, header)
+                        places = [header.index(c) if c in header else None for c in columns]
+                        continue
+                    rows.append([cells[p] if p is not None and p < len(cells) else None for p in places])
+                    if len(rows) == BATCH_ROWS:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)], schema=schema)
+                        rows = []
+                if header is None:
+                    check_columns(name, [])
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)], schema=schema)
+
+    return decode
 
 
 def read_workbook_table(spark: SparkSession, path: str, sheet: str | None, name: str) -> DataFrame:
     """Input ``name`` from workbook sheets, typed to its declared schema.
 
-    Files may order their columns differently, so each data row looks its
-    values up by position in its own file's header. The headers, one row per
-    file and read by a pass that parses only each sheet's first row, are the
-    only thing brought to the driver: they are checked for required columns
-    and broadcast back as a table bounded by the file count.
+    Files may order their columns differently: the task that decodes a file places its
+    cells by the file's own header. So every workbook is read once, and nothing about it
+    reaches the driver. A file without the sheet or a required column fails the job.
     """
-    rows = scan_workbook_sheet(spark, path, sheet)
-    heads = (
-        scan_workbook_sheet(spark, path, sheet, first_row_only=True)
-        .select("path", F.col("cells").alias("header"), F.col("row_no").alias("header_row"))
-        .collect()
-    )
-    meta_rows = []
-    for r in heads:
-        names = canonical_headers(name, [x or "" for x in (r["header"] or [])])
-        check_columns(name, names)
-        meta_rows.append((r["path"], names, r["header_row"]))
-    meta = spark.createDataFrame(
-        meta_rows, "path string, names array<string>, header_row int"
-    )
-    data = rows.join(F.broadcast(meta), "path").where(F.col("row_no") > F.col("header_row"))
-    present = sorted({n for _, names, _ in meta_rows for n in names if n})
-    cols = []
-    for column in present:
-        pos = F.array_position(F.col("names"), column).cast("int")
-        value = F.when((pos > 0) & (pos <= F.size("cells")), F.element_at(F.col("cells"), pos))
-        cols.append(value.alias(column))
-    return conform_text(data.select(*cols), name)
+    text = ", ".join(f"`{c}` string" for c in INPUTS[name].fieldNames())
+    return conform_text(_files(spark, path).mapInArrow(_table_decoder(sheet, name), text), name)

@@ -26,12 +26,12 @@ def test_diff_sees_changes_but_no_repeats(spark):
     rows = [
         row("same", D1), row("same", D1), row("same", D2), row("label", D1), row("label", D2, "reso"),
         row("two", D1), row("two", D2), row("two", D2, "UNRESO"), row("new", D2, None), row("gone", D1),
-        row("paid", D1), row("paid", D2, emi="2.00"), row("null", D1, None, None, emi=None), row("null", D2, None, None, emi=None),
+        row("paid", D1), row("paid", D2, emi="2.00"), row("empty", D1, ""), row("empty", D2, None), row("null", D1, None, None, emi=None), row("null", D2, None, None, emi=None),
     ]
     published = spark.createDataFrame(rows, SCHEMA)
     found = {r.contract_id: r for r in report_diff(published, D1, D2).collect()}
     assert {c: r.change for c, r in found.items()} == {
-        "label": "changed", "two": "changed", "new": "appeared", "gone": "disappeared", "paid": "changed"
+        "label": "changed", "two": "changed", "new": "appeared", "gone": "disappeared", "paid": "changed", "empty": "changed"
     }
     assert found["two"].reso_status_after == "RESO|UNRESO"
     assert found["new"].reso_status_after is None and found["gone"].emi_collected_after is None

@@ -61,6 +61,13 @@ def test_parse_date_rejects_numbers_and_bad_days(spark):
     ]
 
 
+def test_text_that_goes_on_in_a_new_line_is_no_date_or_number(spark):
+    raw = ["45467\n", "2024-06-05\n", "6/7/2024\n"]
+    assert _eval(spark, raw, dates.convert_to_date) == [None] * 3
+    assert _eval(spark, raw, numbers.to_number) == [None] * 3
+    assert _eval(spark, raw, numbers.to_int) == [None] * 3
+
+
 def test_to_number(spark):
     raw = ["1,234.50", "0", " 7,055 ", "", "abc", "-2.675", "1.005", "1, 234", None]
     assert _eval(spark, raw, numbers.to_number) == [
