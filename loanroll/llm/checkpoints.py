@@ -5,6 +5,10 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Narrow rows up to which a checkpoint may be broadcast.
+BROADCAST_ROWS = 200_000
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -22,3 +26,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """The rows, written to the checkpoint folder and read from there from now on."""
     checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Narrow, checkpointed rows, marked for a broadcast if they are few.
+
+    A join with wide rows, such as whole texts, then leaves those where they are.
+    """
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows

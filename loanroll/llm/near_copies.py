@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanroll.llm.checkpoints import checkpointed
+from loanroll.llm.checkpoints import broadcast_if_few, checkpointed
 from loanroll.llm.components import connected_components
 from loanroll.llm.shingle_join import ngram_set
 from loanroll.llm.super_minhash import POSITIONS, equal_positions, signatures
@@ -106,10 +106,9 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, words: int, similarity: Fract
     tasks = pairs.groupBy("a").agg(F.ceil(F.count("*") / F.lit(TASK_TEXTS)).alias("tasks"))
     dealt = pairs.join(tasks, "a").select("a", "b", F.pmod(F.xxhash64("b"), "tasks").alias("task"))
     firsts = dealt.select("a", F.lit(None).cast("bigint").alias("b"), "task").distinct()
+    asked = checkpointed(dealt.union(firsts).withColumn("id", F.coalesce("b", "a")))
     rows = (
-        dealt.union(firsts)
-        .withColumn("id", F.coalesce("b", "a"))
-        .join(texts, "id")
+        texts.join(broadcast_if_few(asked), "id")
         .select("a", "task", "b", "text")
         .repartition("a", "task")
         .sortWithinPartitions("a", "task", F.asc_nulls_first("b"))
@@ -222,8 +221,8 @@ def _links_across(texts: DataFrame, members: DataFrame, words: int, similarity:
                     group[group == group[j]] = group[i]
         return _link_table(links)
 
-    placed = _cut(members.select("id", "group", "component"), ["component"], blocks)
-    return texts.join(placed, "id").groupBy("component", "low", "high").applyInArrow(link, "a bigint, b bigint")
+    placed = checkpointed(_cut(members.select("id", "group", "component"), ["component"], blocks))
+    return texts.join(broadcast_if_few(placed), "id").groupBy("component", "low", "high").applyInArrow(link, "a bigint, b bigint")
 
 
 def near_copies(

@@ -19,15 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanroll.llm.checkpoints import checkpointed
+from loanroll.llm.checkpoints import broadcast_if_few, checkpointed
 from loanroll.llm.term_runs import term_runs
 
 #: Bytes of text that are counted at once.
 CHUNK_BYTES = 6_000_000
 #: Shares, terms times sources, in one block of the vocabulary.
-BLOCK_SHARES = 1_000_000
-#: Rows about sources up to which they are broadcast; more are joined by a shuffle.
-BROADCAST_ROWS = 100_000
+BLOCK_SHARES = 100_000
 UNIT = 1_000_000_000
 
 COUNTS = "lang string, source string, term string, n bigint, documents bigint"
@@ -72,11 +70,6 @@ def _share(count: str, total: str, terms: str) -> Column:
     return F.when(F.col(terms) > 0, F.expr(share)).otherwise(F.lit(0)).cast("long")
 
 
-def _small(rows: DataFrame) -> DataFrame:
-    """The rows, broadcast if they are few."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def _compare(shares: pa.Table, sources: pa.Table) -> pa.Table:
     """Divergence of all pairs of a language's sources over one block of the vocabulary."""
     sources = sources.sort_by("source")
@@ -144,7 +137,7 @@ def source_divergence(documents: DataFrame, least_documents: int = 10, top_terms
         .drop("new")
         .withColumn("blocks", F.ceil((F.col("terms") * F.col("sources") + 1) / F.lit(BLOCK_SHARES)).cast("int"))
     )
-    shares = kept.join(_small(sources), ["lang", "source"]).withColumn("p", _share("n", "total", "terms"))
+    shares = kept.join(broadcast_if_few(sources), ["lang", "source"]).withColumn("p", _share("n", "total", "terms"))
 
     placed = shares.select("lang", "source", "term", "p", F.pmod(F.xxhash64("term"), "blocks").cast("int").alias("block"))
     everywhere = sources.select(

@@ -65,6 +65,7 @@ def test_near_copies_equal_brute_force(spark):
 def test_groups_cut_into_blocks_stay_whole(spark, monkeypatch):
     for name, value in (("BLOCK_TEXTS", 3), ("BLOCK_NGRAMS", 500), ("TASK_TEXTS", 2), ("SIGNED_NGRAMS", 300)):
         monkeypatch.setattr(f"loanroll.llm.near_copies.{name}", value)
+    monkeypatch.setattr("loanroll.llm.checkpoints.BROADCAST_ROWS", 0)
     texts = copies_of_texts()[100:220]
     assert found_groups(spark, texts) == groups_by_hand(texts, 2, 80)
 

@@ -86,7 +86,7 @@ def test_divergence_equals_brute_force(spark):
 
 def test_blocks_of_the_vocabulary_add_up(spark, monkeypatch):
     monkeypatch.setattr("loanroll.llm.source_divergence.BLOCK_SHARES", 5)
-    monkeypatch.setattr("loanroll.llm.source_divergence.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("loanroll.llm.checkpoints.BROADCAST_ROWS", 0)
     rng = random.Random(3)
     rows = [(i, text, "en", f"s{i % 4}", None, None) for i, text in enumerate(made_up_texts(rng, 100))]
     assert sorted(tuple(r) for r in source_divergence(spark.createDataFrame(rows, SCHEMA)).collect()) == divergence_by_hand(rows)
