@@ -9,17 +9,13 @@ from loanroll.functions.dates import convert_to_date, in_month_window
 from loanroll.operators import payments
 from loanroll.operators.corrections import filter_bounce_status
 from loanroll.operators.delinquency import filter_pool
+from loanroll.operators.receipts import received_money
 from loanroll.operators.report import LoanInputs
 
 #: Decides, with its contract's prior rows, whether a payment counts.
 JUDGED_BY = ("contract_id", "received_date", "auto_debit", "tagged")
 
 
-def _received(*parts: str) -> Column:
-    """The money of a payment, missing parts left out."""
-    return sum((F.coalesce(F.col(p), F.lit(0)) for p in parts), F.lit(0)).alias("received")
-
-
 def _left_out(inputs: LoanInputs, report_date: Column) -> tuple[DataFrame, DataFrame]:
     """Both feeds with ``outcome``, why a payment is left out before it is judged; null for the others."""
     no_contract = F.col("contract_id").isNull()
@@ -53,8 +49,8 @@ def reconcile_collections(inputs: LoanInputs, report_date: Column) -> DataFrame:
         normal, payments.distinct_keys(inputs.old_payments_normal, "transaction_id"), "transaction_id"
     )
     hybrid = payments.tag_old_payments(hybrid, payments.distinct_keys(inputs.old_payments_hybrid, "narration"), "narration")
-    both = payments.normal_layout(normal, "outcome", _received("principal", "interest", "excess", "charges")).unionByName(
-        payments.hybrid_layout(hybrid, "outcome", _received("amount"))
+    both = payments.normal_layout(normal, "outcome", received_money("principal", "interest", "excess", "charges").alias("received")).unionByName(
+        payments.hybrid_layout(hybrid, "outcome", received_money("amount").alias("received"))
     )
     judged = F.col("outcome").isNull()
     sums = (

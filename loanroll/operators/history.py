@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LABELS = ("reso_status", "reso_rate")
@@ -52,6 +52,12 @@ def report_diff(published: DataFrame, before: _dt.date, after: _dt.date) -> Data
     )
 
 
+def contract_status() -> Column:
+    """Status of a contract on one date over all of its rows: any unresolved one decides, in any case of the label."""
+    label = F.lower("reso_status")
+    return F.when(F.max(label == "unreso"), "UNRESO").when(F.max(label == "reso"), "RESO")
+
+
 def status_history(published: DataFrame) -> DataFrame:
     """Each contract's longest runs of successive publication dates with one resolution status.
 
@@ -63,9 +69,8 @@ def status_history(published: DataFrame) -> DataFrame:
     number = F.row_number().over(Window.orderBy("report_date"))
     dates = published.select("report_date").distinct().withColumn("number", number)
     dates = dates.withColumn("latest", F.max("number").over(Window.partitionBy()))
-    label = F.lower("reso_status")
     daily = published.groupBy("contract_id", "report_date").agg(
-        F.when(F.max(label == "unreso"), "UNRESO").when(F.max(label == "reso"), "RESO").alias("reso_status"),
+        contract_status().alias("reso_status"),
         F.max("current_dpd").alias("worst_dpd"),
     )
     same = Window.partitionBy("contract_id", "reso_status").orderBy("number")

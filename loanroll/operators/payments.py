@@ -293,6 +293,24 @@ def sums_to_judge(layout: DataFrame, *others: Column) -> DataFrame:
     )
 
 
+def let_through(sums: DataFrame, prior_report: DataFrame) -> DataFrame:
+    """The ``sums_to_judge`` rows that count under at least one prior-report row of their contract, each once."""
+    profiles = prior_profiles(prior_report)
+    days = days_before_bounce(F.col("bounced_date"), F.col("received_date"))
+    has_cih_date = F.coalesce(F.col("has_cih_date"), F.lit(False))
+    verdict = eligibility(
+        F.col("tagged"),
+        excluded_pre_bounce(F.col("coll_cat"), days),
+        excluded_auto_debit(F.col("coll_cat"), has_cih_date, F.col("auto_debit")),
+    )
+    return (
+        sums.join(profiles, F.col("contract_id") == F.col("_prior_contract_id"), "left")
+        .where(verdict == "Y")
+        .select(*sums.columns)
+        .distinct()
+    )
+
+
 def judged_totals(sums: DataFrame, prior_report: DataFrame, keys: Sequence[str] = ("contract_id",)) -> DataFrame:
     """Eligible totals per key of ``sums_to_judge`` rows, once per prior-report row of the contract."""
     profiles = prior_profiles(prior_report)

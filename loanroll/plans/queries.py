@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 
 from loanroll import config
 from loanroll.functions import buckets, dates, numbers, text
-from loanroll.operators import audits, corrections, delinquency, history, payments, recovery, report, summaries
+from loanroll.operators import audits, corrections, delinquency, history, payments, receipts, recovery, report, summaries
 from loanroll.operators.dating import REPORT_DATE, stamp
 from loanroll.schemas import REPORT_COLUMNS
 from loanroll.sources import manifest as manifest_source
@@ -671,6 +671,27 @@ def audit_corrections(spark: SparkSession, tables_dir: str, report_date=None) ->
     return audits.audit_corrections(load_inputs(spark, tables_dir), F.lit(d))
 
 
+def payment_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments by their contract's state in the published reports before and after them."""
+    published = spark.read.parquet(table_path(tables_dir, "published_reports"))
+    return receipts.payment_effect(_t(spark, tables_dir, "payments_normal"), _t(spark, tables_dir, "payments_hybrid"), published)
+
+
+def double_booked_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts booked in both payment feeds, files that landed during the day included."""
+    feeds = []
+    for feed in ("normal", "hybrid"):
+        landed = receipts.newest_landings(spark.read.parquet(table_path(tables_dir, f"landed_{feed}")))
+        feeds.append(_t(spark, tables_dir, f"payments_{feed}").unionByName(landed))
+    return receipts.double_booked_payments(*feeds)
+
+
+def overstated_collections(spark: SparkSession, tables_dir: str, report_date=None) -> DataFrame:
+    """Contracts whose published collections repeated input rows inflate, and by how much."""
+    d = report_date_of(spark, report_date)
+    return receipts.overstated_collections(load_inputs(spark, tables_dir), report_rows(spark, tables_dir, d), F.lit(d))
+
+
 def order_report(spark: SparkSession, tables_dir: str, report_date=None) -> DataFrame:
     """The daily report in ascending contract id order, as exported."""
     return report_rows(spark, tables_dir, report_date).orderBy("contract_id")
