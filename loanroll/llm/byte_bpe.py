@@ -89,7 +89,9 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {i: token for token, i in ranks.items()}
-        self.prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
+        # Threads share the bytes of tokens and of their beginnings.
+        beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
+        self.prefixes = {prefix: prefix for prefix in beginnings}
         self.edges = _Edges(ranks)
         self.states: dict[tuple, _State] = {}
         self.pieces = _Pieces(self.encode_piece)
@@ -132,9 +134,10 @@ class ByteBpe:
         for tail, last, pending in state.threads:
             tail += read
             if done is None and tail in self.ranks and self.compatible(last, tail):
-                done = (b"", tail, pending + (self.ranks[tail],))
+                rank = self.ranks[tail]
+                done = (b"", self.tokens[rank], pending + (rank,))
             if tail in self.prefixes:
-                threads.append((tail, last, pending))
+                threads.append((self.prefixes[tail], last, pending))
         threads.append(done)
         agreed, shortest = 0, done[2]
         for _, _, pending in threads:

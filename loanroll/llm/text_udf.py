@@ -15,6 +15,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+#: Texts that are Python objects at once; the rest of a batch stays in Arrow's memory.
+SLICE_TEXTS = 500
+
 _OPENED: dict[tuple, Callable[[bytes], tuple]] = {}
 
 
@@ -43,12 +46,13 @@ def score_texts(
 
     def run(texts: pa.Array) -> pa.Array:
         score = _opened(open_scorer, args)
-        rows = [score(t or b"") for t in texts.cast(pa.binary()).to_pylist()]
-        columns = zip(*rows) if rows else [[] for _ in fields]
-        return pa.StructArray.from_arrays(
-            [pa.array(values, kind) for values, kind in zip(columns, fields.values())],
-            names=list(fields),
-        )
+        scored = []
+        for at in range(0, max(1, len(texts)), SLICE_TEXTS):
+            rows = [score(t or b"") for t in texts[at : at + SLICE_TEXTS].cast(pa.binary()).to_pylist()]
+            columns = zip(*rows) if rows else [[] for _ in fields]
+            arrays = [pa.array(values, kind) for values, kind in zip(columns, fields.values())]
+            scored.append(pa.StructArray.from_arrays(arrays, names=list(fields)))
+        return pa.concat_arrays(scored)
 
     run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     udf = F.arrow_udf(run, from_arrow_type(pa.struct(list(fields.items()))))
