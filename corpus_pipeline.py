@@ -19,6 +19,7 @@ from loanroll.llm.shingle_join import one_of_each_group
 from loanroll.llm.source_mix import mixed_rows
 from loanroll.llm.toxicity import toxicity, train_toxicity
 from loanroll.llm.words import count_words
+from loanroll.sources.folders import remove_folder
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -61,11 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the folder's documents; each stage's rows are written as Parquet for the next."""
+    """All stages over the folder's documents; each stage's rows are written as Parquet for the next.
+
+    What a stage wrote is removed once the next one is done. The last one's rows stay.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     folder = f"{checkpoint_folder(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if number:
+            remove_folder(spark, f"{folder}/{number - 1}")
     return docs
