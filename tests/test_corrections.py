@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from decimal import Decimal
 
 from loanroll.operators.report import LoanInputs, daily_report
+from loanroll.plans import queries
 from tests.conftest import day, make
 
 D = day("2024-06-24")
@@ -102,3 +104,16 @@ def test_manual_reason_column_and_window_end(spark):
     out = apply_manual_overrides(flag_manual_ids(contracts, manual_flags(reso, unreso, [d])))
     got = sorted((r["contract_id"], r["cih_reso"], r["cih_reso_reason"]) for r in out.collect())
     assert got == [("A", "reso", "manual reso"), ("B", "0=CURRENT", None), ("C", "0=CURRENT", None)]
+
+
+def test_listed_contracts_get_their_label_and_the_unresolved_list_wins(spark, odd_tables):
+    """Labels of whole tables, from the lists as the audit of corrections reads them."""
+    listed = {"manual_reso": set(), "manual_unreso": set()}
+    for r in queries.audit_corrections(spark, odd_tables).collect():
+        if r.source in listed and r.outcome in ("applied", "overruled"):
+            listed[r.source].add(r.contract_id)
+    assert all(listed.values())
+    label = lambda c, old: "unreso" if c in listed["manual_unreso"] else "reso" if c in listed["manual_reso"] else old
+    pooled = queries.filter_pool(spark, odd_tables).select("contract_id", "cih_reso").collect()
+    found = queries.conditional_update(spark, odd_tables).collect()
+    assert Counter(map(tuple, found)) == Counter((c, label(c, old)) for c, old in pooled)
