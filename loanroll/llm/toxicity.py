@@ -1,12 +1,13 @@
 """Toxic text found by comparing compressed lengths under two zstandard dictionaries.
 
-One dictionary is trained on ordinary documents, the other on toxic ones. A
-window of text that repeats what toxic documents have in common compresses
-better with the toxic dictionary. Each window is one word (long words are cut),
-followed by a fixed carrier that both dictionaries hold: without it, zstandard
-stores so short an input as it is. The bytes saved over all windows of a
-document become a probability through a logistic curve fitted on labelled
-documents that neither dictionary was trained on.
+The ordinary dictionary holds the words of ordinary documents. The toxic one
+holds the same and, before them, what toxic documents have in common: words,
+pairs of neighbouring words and, from text without spaces, pieces of it. The
+text runs past in overlapping windows of several words. A window that is shorter
+with the toxic dictionary repeats such a passage; the shared part makes
+all other windows come out equal. How many windows save how many bytes
+becomes a probability through a logistic curve. The curve is fitted by cross-validation:
+every labelled document is scored with a dictionary that it took no part in.
 """
 
 from __future__ import annotations
@@ -24,70 +25,66 @@ from loanroll.llm.samples import hash_sample
 from loanroll.llm.text_udf import score_texts
 from loanroll.llm.words import lower_ascii, words_of
 
+#: Both dictionaries end with this, and so does each window: without it, zstandard stores so short an input as it is.
 CARRIER = b" = window carrier\n"
 WINDOW_BYTES = 48
-#: Windows kept with their result in each Python worker.
-MEMO = 200_000
-
-ORDINARY_BYTES = 30_000
-#: Words in fewer training documents can't show that they are toxic.
+#: Windows are counted by whether they save at least so many bytes.
+SAVINGS = (1, 2, 3, 4)
+
+#: Longer words count as text without spaces and are learnt in pieces of so many characters.
+WORD_BYTES = 48
+PIECES = (3, 5, 7)
+#: zstandard refers to nothing shorter.
+LEAST_BYTES = 5
+#: Passages in fewer training documents can't show that they are toxic.
 LEAST_DOCUMENTS = 3
-#: Share of the toxic dictionary that may be there by chance.
+#: Share of the passages taken for toxic that may be so by chance.
 FALSE_SHARE = 0.05
+#: Parts of the labelled documents in the cross-validation.
+PARTS = 4
+
+EVIDENCE = {"windows": pa.int64()} | {f"saved_{n}": pa.int64() for n in SAVINGS}
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionary contents and the logistic curve over a document's saved bytes and length."""
+    """What the dictionaries hold, and the logistic curve over a document's windows."""
 
     ordinary: bytes
     toxic: bytes
-    intercept: float
-    per_byte: float
-    per_log_word: float
+    weights: tuple[float, ...]
 
-    def probability(self, saved: float, words: int) -> float:
-        z = self.intercept + self.per_byte * min(saved, 30) + self.per_log_word * math.log1p(words)
+    def probability(self, evidence: tuple[int, ...]) -> float:
+        z = self.weights[0] + sum(w * math.log1p(n) for w, n in zip(self.weights[1:], evidence))
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
 
-class _SavedBytes(dict):
-    """Window -> bytes that the toxic dictionary saves over the ordinary one, less one for chance."""
-
-    def __init__(self, ordinary: bytes, toxic: bytes):
-        self.compressors = [self._compressor(d + CARRIER) for d in (ordinary, toxic)]
-
-    @staticmethod
-    def _compressor(content: bytes):
-        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        log = max(15, len(content).bit_length())  # the tables hold every place of the dictionary
-        params = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_GREEDY, min_match=5, hash_log=log - 1, chain_log=log,
-            search_log=log - 10, window_log=log + 2, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-            write_content_size=0, write_checksum=0, write_dict_id=0,
-        )
-        dictionary.precompute_compress(compression_params=params)
-        return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=params).compress
-
-    def __missing__(self, word: bytes) -> int:
-        ordinary, toxic = self.compressors
-        saved = 0
-        for at in range(0, len(word), WINDOW_BYTES):
-            window = b" " + word[at : at + WINDOW_BYTES] + CARRIER
-            saved += max(0, len(ordinary(window)) - len(toxic(window)) - 1)
-        if len(self) >= MEMO:
-            self.clear()
-        if len(word) <= WINDOW_BYTES:
-            self[word] = saved
-        return saved
+def _compressor(content: bytes):
+    dictionary = zstandard.ZstdCompressionDict(content + CARRIER, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    log = max(15, len(content).bit_length())  # the tables hold every place of the dictionary
+    params = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_GREEDY, min_match=LEAST_BYTES, hash_log=log + 1, chain_log=log,
+        search_log=6, window_log=log + 2, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+        write_content_size=0, write_checksum=0, write_dict_id=0,
+    )
+    dictionary.precompute_compress(compression_params=params)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=params).compress
 
 
 def _open_evidence(ordinary: bytes, toxic: bytes):
-    saved = _SavedBytes(ordinary, toxic).__getitem__
-
-    def evidence(text: bytes) -> tuple[int, int]:
-        words = text.lower().split()
-        return sum(map(saved, words)), len(words)
+    plain, marked = _compressor(ordinary), _compressor(toxic + ordinary)
+    step = WINDOW_BYTES // 2
+
+    def evidence(text: bytes) -> tuple[int, ...]:
+        text = b" ".join([b"", *text.lower().split(), b""])
+        starts = range(0, max(1, len(text) - step), step)
+        saved = [0] * (SAVINGS[-1] + 1)
+        for at in starts:
+            window = text[at : at + WINDOW_BYTES] + CARRIER
+            less = len(plain(window)) - len(marked(window))
+            if less > 0:
+                saved[min(less, SAVINGS[-1])] += 1
+        return len(starts), *(sum(saved[n:]) for n in SAVINGS)
 
     return evidence
 
@@ -96,7 +93,7 @@ def _open_scorer(model: ToxicityModel, threshold: float):
     evidence = _open_evidence(model.ordinary, model.toxic)
 
     def score(text: bytes) -> tuple[float, int]:
-        p = model.probability(*evidence(text))
+        p = model.probability(evidence(text))
         return p, int(p >= threshold)
 
     return score
@@ -105,7 +102,7 @@ def _open_scorer(model: ToxicityModel, threshold: float):
 def toxicity(text: Column | str, model: ToxicityModel, threshold: float = 0.7) -> Column:
     """Struct ``score`` (0 to 1) and ``predicted`` (1 from the threshold on) of each whole text.
 
-    Null and empty texts have no windows and get the score of an empty document.
+    Null and empty texts get the score of a document without any words.
     """
     return score_texts(text, {"score": pa.float64(), "predicted": pa.int32()}, _open_scorer, model, threshold)
 
@@ -122,9 +119,8 @@ def train_toxicity(
     """Fit the dictionaries and the curve on a bounded sample of labelled documents.
 
     About ``toxic_documents`` and ``ordinary_documents`` labelled rows at most take
-    part, picked by a hash of their id; equal texts count once. Two thirds of
-    them train the dictionaries, the rest the curve. Rows whose id or label is
-    null are ignored. Without labels of both kinds, every document gets the
+    part, picked by a hash of their id; equal texts count once. Rows whose id or
+    label is null are ignored. Without labels of both kinds, every document gets the
     share of toxic labels as its score.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("toxic")).where(
@@ -141,7 +137,7 @@ def train_toxicity(
         .join(F.broadcast(picked), "id")
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"), F.min("id").alias("id"))
-        .withColumn("part", F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(3)))
+        .withColumn("part", F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(PARTS)))
         .persist()
     )
     try:
@@ -151,42 +147,97 @@ def train_toxicity(
 
 
 def _fit(sample: DataFrame) -> ToxicityModel:
-    totals = {r.toxic: r["count"] for r in sample.where("part > 0").groupBy("toxic").count().collect()}
-    toxic, ordinary = totals.get(1, 0), totals.get(0, 0)
+    totals = {(r.part, r.toxic): r["count"] for r in sample.groupBy("part", "toxic").count().collect()}
+    toxic, ordinary = (sum(n for (_, kind), n in totals.items() if kind == k) for k in (1, 0))
     if not toxic or not ordinary:
         share = (toxic + 0.5) / (toxic + ordinary + 1)
-        return ToxicityModel(b"", b"", math.log(share / (1 - share)), 0.0, 0.0)
+        return ToxicityModel(b"", b"", (math.log(share / (1 - share)),))
+    # Documents of each kind and part that hold a passage, as one column each.
+    held = [
+        F.count_if((F.col("part") == part) & (F.col("toxic") == kind)).alias(f"{name}{part}")
+        for part in range(PARTS)
+        for kind, name in ((1, "t"), (0, "o"))
+    ]
     counts = (
-        sample.where("part > 0")
-        .select("toxic", F.explode(F.array_distinct(words_of(lower_ascii("text")))).alias("word"))
-        .where(F.octet_length("word") <= WINDOW_BYTES)
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o"))
+        _passages(sample)
+        .groupBy("passage")
+        .agg(F.count("*").alias("documents"), *held)
+        .where(F.col("documents") >= LEAST_DOCUMENTS)
         .persist()
     )
+    try:
+        plain = _ordinary_words(counts)
+        rows = []
+        for part in range(PARTS):
+            others = [p for p in range(PARTS) if p != part]
+            marked = _toxic_passages(counts, others, totals)
+            scored = sample.where(F.col("part") == part).select(
+                "toxic", score_texts("text", EVIDENCE, _open_evidence, plain, marked).alias("e")
+            )
+            rows += scored.select("toxic", "e.*").collect()
+        return ToxicityModel(plain, _toxic_passages(counts, list(range(PARTS)), totals), _logistic(rows))
+    finally:
+        counts.unpersist()
+
+
+def _passages(sample: DataFrame) -> DataFrame:
+    """Each document's distinct words, pairs of neighbouring words and pieces of very long words."""
+    words = sample.select("part", "toxic", words_of(lower_ascii("text")).alias("words"))
+    short = F.filter("words", lambda w: F.octet_length(w) <= WORD_BYTES)
+    singles = F.transform(short, lambda w: F.concat(F.lit(" "), w, F.lit(" ")))
+    following = F.slice("words", F.lit(2), F.size("words"))
+    pairs = F.filter(
+        F.zip_with("words", following, lambda a, b: F.concat(F.lit(" "), a, F.lit(" "), b, F.lit(" "))),
+        lambda pair: F.octet_length(pair) <= WORD_BYTES,
+    )
+    # Stretches of 40 characters, each with the start of the next: a place far into a long string is slow to reach.
+    stretch = f"(?s)(?=(.{{1,{39 + PIECES[-1]}}})).{{1,40}}"
+    long = F.filter("words", lambda w: F.octet_length(w) > WORD_BYTES)
+    stretches = F.flatten(F.transform(long, lambda w: F.regexp_extract_all(w, F.lit(stretch), F.lit(1))))
+    pieces = F.flatten(
+        F.transform(
+            stretches,
+            lambda s: F.flatten(
+                F.array(*[F.transform(F.sequence(F.lit(1), F.lit(40)), lambda at, n=n: F.substring(s, at, F.lit(n))) for n in PIECES])
+            ),
+        )
+    )
+    found = F.array_distinct(F.concat(singles, pairs, F.filter(pieces, lambda p: F.octet_length(p) >= LEAST_BYTES)))
+    return words.select("part", "toxic", F.explode(found).alias("passage"))
+
+
+def _ordinary_words(counts: DataFrame) -> bytes:
+    """Words of ordinary documents, the most frequent last: the nearest are the cheapest to refer to."""
+    documents = sum((F.col(f"o{part}") for part in range(PARTS)), F.lit(0))
+    words = counts.select("passage", documents.alias("o")).where(
+        (F.col("o") >= LEAST_DOCUMENTS) & F.col("passage").rlike(r"^ [^ ]+ $")
+    )
+    # The sample's row bound bounds these words.
+    found = sorted((r.o, r.passage) for r in words.collect())
+    return b"".join(word.rstrip(" ").encode() for _, word in found) + b" "
+
+
+def _toxic_passages(counts: DataFrame, parts: list[int], totals: dict[tuple[int, int], int]) -> bytes:
+    """Passages that more toxic documents of these parts hold than chance explains, the surest last."""
+    toxic, ordinary = (sum(totals.get((part, kind), 0) for part in parts) for kind in (1, 0))
+    if not toxic or not ordinary:
+        return b""
+    t, o = (sum((F.col(f"{name}{part}") for part in parts), F.lit(0)).alias(name) for name in "to")
+    tested = counts.select("passage", t, o).where(F.col("t") + F.col("o") >= LEAST_DOCUMENTS)
     chance = _log_chance(toxic / (toxic + ordinary))
-    tested = counts.where(F.col("t") + F.col("o") >= LEAST_DOCUMENTS)
     # One row per pair of document counts.
     pairs = tested.groupBy("t", "o").count().select(chance.alias("p"), "count").collect()
     limit = _significant([(r.p, r["count"]) for r in pairs], sum(r["count"] for r in pairs))
-    common = counts.where("o > 0").orderBy(F.desc("o"), "word").limit(ORDINARY_BYTES // 2)
-    # The sample's row bound bounds these words.
-    marked = sorted((r.p, r.word) for r in tested.select("word", chance.alias("p")).where(F.col("p") <= limit).collect())
-    contents = [
-        _dictionary([r.word.encode() for r in common.select("word").collect()], ORDINARY_BYTES),
-        _dictionary([word.encode() for _, word in marked]),
-    ]
-    counts.unpersist()
-    held = sample.where("part = 0").select(
-        "toxic",
-        score_texts("text", {"saved": pa.int64(), "words": pa.int64()}, _open_evidence, *contents).alias("e"),
-    )
-    rows = held.select("toxic", "e.saved", "e.words").collect()
-    return ToxicityModel(*contents, *_logistic(rows))
+    # The sample's row bound bounds these passages.
+    found = tested.select("passage", chance.alias("p")).where(F.col("p") <= limit).collect()
+    marked = sorted(((r.p, r.passage) for r in found), reverse=True)
+    # A pair with a toxic word tells nothing more, and its other word would match ordinary text.
+    toxic_words = {passage.strip(" ") for _, passage in marked}
+    return b"".join(passage.encode() for _, passage in marked if len(w := passage.split()) < 2 or toxic_words.isdisjoint(w))
 
 
 def _log_chance(share: float) -> Column:
-    """Log of a bound on how likely ``t`` or more of a word's ``t + o`` documents are toxic by chance.
+    """Log of a bound on how likely ``t`` or more of a passage's ``t + o`` documents are toxic by chance.
 
     ``share`` is that of toxic documents among all. The bound is Chernoff's.
     """
@@ -198,7 +249,7 @@ def _log_chance(share: float) -> Column:
 def _significant(found: list[tuple[float, int]], tested: int) -> float:
     """The largest log chance at which no more than FALSE_SHARE of what is taken is expected to be false.
 
-    ``found`` has log chances and how many words have each (Benjamini and Hochberg's procedure).
+    ``found`` has log chances and how many passages have each (Benjamini and Hochberg's procedure).
     """
     limit, taken = -math.inf, 0
     for p, count in sorted(found):
@@ -208,23 +259,12 @@ def _significant(found: list[tuple[float, int]], tested: int) -> float:
     return limit
 
 
-def _dictionary(words: list[bytes], size: float = math.inf) -> bytes:
-    """The first words that fit, the best last: near matches are the cheapest to refer to."""
-    kept, used = [], 0
-    for word in words:
-        used += len(word) + 1
-        if used > size:
-            break
-        kept.append(word)
-    return b" " + b"".join(word + b" " for word in reversed(kept))
-
-
-def _logistic(rows) -> tuple[float, float, float]:
-    """Ridge logistic regression of the label on saved bytes and log word count, by Newton steps."""
-    x = np.array([[1.0, min(r.saved, 30), math.log1p(r.words)] for r in rows]).reshape(-1, 3)
+def _logistic(rows) -> tuple[float, ...]:
+    """Ridge logistic regression of the label on the log counts of windows, by Newton steps."""
+    x = np.array([[1.0, *(math.log1p(r[name]) for name in EVIDENCE)] for r in rows])
     y = np.array([r.toxic for r in rows], dtype=float)
-    w = np.zeros(3)
-    ridge = np.diag([1e-3, 1e-2, 1e-1])
+    w = np.zeros(x.shape[1])
+    ridge = np.diag([1e-3] + [1e-1] * len(EVIDENCE))
 
     def loss(w):
         return np.logaddexp(0, x @ w).sum() - y @ (x @ w) + w @ ridge @ w / 2
@@ -232,7 +272,7 @@ def _logistic(rows) -> tuple[float, float, float]:
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (y - p) - ridge @ w)
-        # Where saved bytes tell the labels apart without error, a whole step can overshoot.
+        # Where windows tell the labels apart without error, a whole step can overshoot.
         while np.abs(step).max() >= 1e-6 and loss(w + step) > loss(w):
             step /= 2
         w += step
