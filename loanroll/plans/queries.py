@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 
 from loanroll import config
 from loanroll.functions import buckets, dates, numbers, text
-from loanroll.operators import audits, corrections, delinquency, history, payments, receipts, recovery, report, summaries
+from loanroll.operators import audits, corrections, delinquency, forecasts, history, payments, receipts, recovery, report, summaries
 from loanroll.operators.dating import REPORT_DATE, stamp
 from loanroll.schemas import REPORT_COLUMNS
 from loanroll.sources import manifest as manifest_source
@@ -653,6 +653,11 @@ def status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.status_history(spark.read.parquet(table_path(tables_dir, "published_reports")))
 
 
+def forecast_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contracts and principal that each bucket is expected to hold, daily up to the month's end."""
+    return forecasts.forecast_buckets(spark.read.parquet(table_path(tables_dir, "published_reports")))
+
+
 def bounce_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each bounced contract's bounced money that is still open, and since when."""
     names = ("bounces", "payments_normal", "payments_hybrid")
