@@ -4,7 +4,8 @@
 report date in the run manifest, reads that day's inputs from the listed
 locations, builds the report and publishes it as the date's partition.
 ``backfill_report`` rebuilds every date the manifest lists from one set of
-inputs in a single Spark job.
+inputs in a single Spark job. ``restate_reports`` brings written reports up to
+date after late corrections.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanroll.operators.dating import report_dates
+from loanroll.operators import late_corrections
+from loanroll.operators.dating import REPORT_DATE, report_dates
 from loanroll.operators.report import LoanInputs, daily_report, next_prior_report
 from loanroll.sources import manifest as manifest_source
 from loanroll.sources.dispatch import read_by_extension
@@ -93,3 +96,33 @@ def backfill_report(
     dates = report_dates(dates)
     write_report(daily_report(inputs, dates), output_path, dates)
     return read_report(spark, output_path, dates)
+
+
+def restate_reports(
+    spark: SparkSession, inputs: LoanInputs, corrections: DataFrame, output_path: str, changes_path: str
+) -> DataFrame:
+    """Apply late corrections to the reports under ``output_path``; return the rows that changed.
+
+    ``inputs`` are those that the reports were built from, without the corrections. Only
+    the contracts that a correction names are built again, for the written dates whose window holds
+    one. The changes are written to ``changes_path`` first. Then each
+    date with a change gets its partition anew: the rows of all other contracts as they
+    are, and the named contracts' new rows. Other partitions aren't touched. Since nothing
+    is derived from rows that the run itself replaces, a rerun after a stop gives the same
+    changes and partitions.
+    """
+    written = [r[0] for r in spark.read.parquet(output_path).select(REPORT_DATE).distinct().collect()]
+    dates = late_corrections.reachable_dates(corrections, sorted(written))
+    ids = late_corrections.corrected_ids(corrections)
+    concerned = late_corrections.only_contracts(inputs, ids)
+    # Without a date in reach nothing changes, and any date gives the empty list its columns.
+    before = daily_report(concerned, dates or written[:1])
+    after = daily_report(late_corrections.with_late_corrections(concerned, corrections), dates or written[:1])
+    late_corrections.row_changes(before, after).write.mode("overwrite").parquet(changes_path)
+
+    changes = spark.read.parquet(changes_path)
+    changed = sorted(r[0] for r in changes.select(REPORT_DATE).distinct().collect())
+    if changed:
+        others = read_report(spark, output_path, changed).join(ids, "contract_id", "left_anti")
+        write_report(others.unionByName(after.where(F.col(REPORT_DATE).isin(changed))), output_path, changed)
+    return changes
