@@ -4,7 +4,8 @@ Texts are reduced to lower-case words. A notice given in full is found by plain
 search. For misspelt ones, a notice that may hold k edits is cut into k + 1
 pieces: by the pigeonhole principle one of them is free of edits, so every
 place of an exact piece is a candidate, and the ``regex`` library's
-bounded-error matching confirms the words around it.
+bounded-error matching confirms the words around it. Two letters that changed
+places, as in "lisence", are allowed in every notice.
 """
 
 from __future__ import annotations
@@ -59,12 +60,21 @@ class _Fuzzy:
         head, tail = " ".join(["", *words[:exact], ""]).encode(), " ".join(words[exact:]).encode()
         self.label, self.length = label, len(phrase)
         self.edits = max(1, len(tail) // LETTERS_PER_EDIT)
-        size = -(-len(tail) // (self.edits + 1))
-        self.seeds = [(len(head) + at, tail[at : at + size]) for at in range(0, len(tail), size)]
+        # Words that must match exactly are a seed by themselves; two exchanged letters may spoil two pieces.
+        size = -(-len(tail) // (max(2, self.edits) + 1))
+        self.seeds = [(0, head)] if exact else [(len(head) + at, tail[at : at + size]) for at in range(0, len(tail), size)]
         self.reach = len(head) + len(tail) + 1 + self.edits
-        self.pattern = regex.compile(
-            b"(?e)%s(?:%s){e<=%d}(?= )" % (regex.escape(head, literal_spaces=True), regex.escape(tail, literal_spaces=True), self.edits)
-        )
+        self.start, self.letters = len(head), sorted(tail)
+        parts = regex.escape(head, literal_spaces=True), regex.escape(tail, literal_spaces=True)
+        self.pattern = regex.compile(b"(?e)%s(?:%s){e<=%d}(?= )" % (*parts, self.edits))
+        self.exchanged = regex.compile(b"%s(?:%s){s<=2}(?= )" % parts)
+
+    def _match(self, text: bytes, low: int, high: int):
+        match = self.pattern.search(text, low, high)
+        if match:
+            return match
+        match = self.exchanged.search(text, low, high)
+        return match if match and sorted(match.group()[self.start :]) == self.letters else None
 
     def find(self, text: bytes) -> dict[int, tuple[int, int]]:
         """Start -> (end, edits) of each match, starts being the space before the first word."""
@@ -73,7 +83,7 @@ class _Fuzzy:
             at = text.find(seed)
             while at >= 0:
                 low = max(0, at - offset - self.edits)
-                match = self.pattern.search(text, low, min(len(text), low + self.reach + 2 * self.edits))
+                match = self._match(text, low, min(len(text), low + self.reach + 2 * self.edits))
                 if match:
                     found[match.start()] = (match.end(), sum(match.fuzzy_counts))
                 at = text.find(seed, at + 1)
