@@ -116,13 +116,16 @@ def restate_reports(
     ids = late_corrections.corrected_ids(corrections)
     concerned = late_corrections.only_contracts(inputs, ids)
     # Without a date in reach nothing changes, and any date gives the empty list its columns.
-    before = daily_report(concerned, dates or written[:1])
-    after = daily_report(late_corrections.with_late_corrections(concerned, corrections), dates or written[:1])
-    late_corrections.row_changes(before, after).write.mode("overwrite").parquet(changes_path)
-
-    changes = spark.read.parquet(changes_path)
-    changed = sorted(r[0] for r in changes.select(REPORT_DATE).distinct().collect())
-    if changed:
-        others = read_report(spark, output_path, changed).join(ids, "contract_id", "left_anti")
-        write_report(others.unionByName(after.where(F.col(REPORT_DATE).isin(changed))), output_path, changed)
+    before = daily_report(concerned, dates or written[:1]).persist()
+    after = daily_report(late_corrections.with_late_corrections(concerned, corrections), dates or written[:1]).persist()
+    try:
+        late_corrections.row_changes(before, after).write.mode("overwrite").parquet(changes_path)
+        changes = spark.read.parquet(changes_path)
+        changed = sorted(r[0] for r in changes.select(REPORT_DATE).distinct().collect())
+        if changed:
+            others = read_report(spark, output_path, changed).join(ids, "contract_id", "left_anti")
+            write_report(others.unionByName(after.where(F.col(REPORT_DATE).isin(changed))), output_path, changed)
+    finally:
+        before.unpersist()
+        after.unpersist()
     return changes
