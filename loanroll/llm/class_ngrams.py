@@ -12,7 +12,9 @@ word within its class. The model is learned from all training documents:
 3. Every other word is counted by the classes of the clustered words beside it,
    and gets the class that makes those places likeliest. Only words that are
    unseen or too rare for that keep the class of their ending.
-4. Texts are scored in one pass. Words outside the frequent table are left as
+4. Transitions between classes are counted over all neighbouring words, the rare
+   ones joined with their classes.
+5. Texts are scored in one pass. Words outside the frequent table are left as
    rows and joined with the full table of counts and classes, which no task or
    driver has to hold.
 """
@@ -169,6 +171,59 @@ def _count_places(documents: DataFrame, text: str, clustered: dict[bytes, int],
     )
 
 
+def _count_transitions(
+    documents: DataFrame, text: str, known: dict[bytes, int], rare: DataFrame, classes: int
+) -> np.ndarray:
+    """Matrix of how often a word of one class follows one of another, over all neighbouring words.
+
+    ``known`` has the classes of frequent words, ``rare`` (``word``, ``class``) those of all
+    others. A rare word goes to that table with its place, as in ``_count_places``, and
+    with the next word if that is rare too.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(known)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, pairs = shared.value, np.zeros((classes + 1) ** 2, np.int64)
+        for batch in batches:
+            found, following, places = [], [], []
+            for t in batch.column(0).cast(pa.binary()).to_pylist():
+                words = [END, *(t or b"").lower().split(), END]
+                seen = np.array([known.get(w, -1) for w in words]) + 1
+                place = seen[:-1] * (classes + 1) + seen[1:]
+                np.add.at(pairs, place[(seen[:-1] > 0) & (seen[1:] > 0)], 1)
+                at = np.flatnonzero(seen == 0)
+                places.append(seen[at - 1] * (classes + 1) + seen[at + 1])
+                after = (seen[at + 1] == 0).tolist()
+                at = at.tolist()
+                found.extend(map(words.__getitem__, at))
+                following.extend(words[i + 1] if rare_too else None for i, rare_too in zip(at, after))
+                if len(found) >= HELD:
+                    yield rows(found, following, np.concatenate(places), np.ones(len(found), np.int64))
+                    found, following, places = [], [], []
+            if found:
+                yield rows(found, following, np.concatenate(places), np.ones(len(found), np.int64))
+        at = np.flatnonzero(pairs)
+        yield rows([None] * len(at), [None] * len(at), at, pairs[at])
+
+    def rows(found, following, places, counts) -> pa.RecordBatch:
+        columns = [pa.array(found, pa.binary()), pa.array(following, pa.binary()), pa.array(places, pa.int64()), pa.array(counts)]
+        return pa.RecordBatch.from_arrays(columns, ["word", "next", "place", "n"])
+
+    left = checkpointed(documents.select(text).mapInArrow(count, "word binary, next binary, place bigint, n bigint"))
+    n = F.sum("n").alias("n")
+    joint = np.zeros((classes + 1, classes + 1))  # from 1; 0 is a rare neighbour
+    for r in left.where("word is null").groupBy("place").agg(n).collect():
+        joint[divmod(r["place"], classes + 1)] += r["n"]
+    for r in left.where("word is not null and place > 0").join(rare, "word").groupBy("class", "place").agg(n).collect():
+        before, after = divmod(r["place"], classes + 1)
+        joint[before, r["class"] + 1] += r["n"]
+        joint[r["class"] + 1, after] += r["n"]
+    both = left.where("next is not null").join(rare, "word").select(F.col("class").alias("first"), F.col("next").alias("word"), "n")
+    for r in both.join(rare, "word").groupBy("first", "class").agg(n).collect():
+        joint[r["first"] + 1, r["class"] + 1] += r["n"]
+    return joint[1:, 1:]
+
+
 def _place_gains(transitions: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """log10 likelihood of each place, by row, for a word of each class, by column."""
     classes = len(sizes)
@@ -286,10 +341,9 @@ def train_class_model(documents: DataFrame, text: str = "text", classes: int = C
     least = min(frequent.values(), default=None)
     if least is not None:
         frequent = {bytes(r["word"]): (r["count"], r["class"]) for r in vocabulary.where(F.col("count") >= least).collect()}
-    # Pairs with a word outside the frequent table don't count; the last unit takes them.
     known = {word: c for word, (_, c) in frequent.items()} | {END: 0}
-    shared = documents.sparkSession.sparkContext.broadcast(known)
-    joint = _count_pairs(documents, text, classes + 1, lambda word: shared.value.get(word, classes))[:classes, :classes]
+    rare = vocabulary.where(F.lit(True) if least is None else F.col("count") < least).select("word", "class")
+    joint = _count_transitions(documents, text, known, rare, classes)
     return ClassModel(vocabulary, total.n, total.v, frequent, own, class_of, _log_shares(joint), np.log10(sizes))
 
 

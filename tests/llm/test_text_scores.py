@@ -209,3 +209,23 @@ def test_class_model_learns_classes_of_words_that_are_not_clustered(spark):
     model = train_class_model(documents(spark, texts[:600]), classes=4)
     rows = score_documents(documents(spark, texts[600:]), model).collect()
     assert sum(r.score - r.base_score for r in rows) > 0.2 * sum(r.n_tokens for r in rows)
+
+
+def test_class_transitions_count_rare_words(spark, monkeypatch):
+    texts = ["a b x1 x2 a", "a x3 b", "x4", "", None, "b a x1 x5 x6 b a"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = train_class_model(documents, classes=4)
+    assert len(whole.frequent) == 9
+    # All words but the end and the two most frequent ones are left to the join.
+    monkeypatch.setattr("loanroll.llm.class_ngrams.FREQUENT", 3)
+    cut = train_class_model(documents, classes=4)
+    assert len(cut.frequent) == 3
+    of = {bytes(r["word"]): r["class"] for r in cut.vocabulary.collect()}
+    pairs = Counter()
+    for t in texts:
+        words = [b"", *(t or "").encode().split(), b""]
+        pairs.update((of[v], of[w]) for v, w in zip(words, words[1:]))
+    for v in range(4):
+        total = sum(pairs[v, w] for w in range(4))
+        for w in range(4):
+            assert cut.transitions[v, w] == pytest.approx(math.log10((pairs[v, w] + 0.1) / (total + 0.4)))
