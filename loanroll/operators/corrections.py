@@ -24,7 +24,7 @@ from loanroll import config
 from loanroll.functions.dates import convert_to_date, in_month_window
 from loanroll.functions.numbers import to_number
 from loanroll.functions.text import equals_lower
-from loanroll.operators.dating import REPORT_DATE, stamp
+from loanroll.operators.dating import REPORT_DATE, hashed_if_many, on_report_date, stamp
 
 
 def prepare_cih(cih: DataFrame, report_date: Column) -> DataFrame:
@@ -41,19 +41,19 @@ def prepare_cih(cih: DataFrame, report_date: Column) -> DataFrame:
 DATE_AS_WRITTEN = "cih_date_as_written"
 
 
-def _overlay(left: DataFrame, right: DataFrame, keys: list[str], fields: dict[str, Column]) -> DataFrame:
-    """Left join ``right`` on ``keys``; matched rows take ``fields`` from it, nulls included.
+def _overlay(left: DataFrame, right: DataFrame, on: str | Column, fields: dict[str, Column]) -> DataFrame:
+    """Left join ``right``; matched rows take ``fields`` from it, nulls included.
 
     A matched row gets a new date, so it loses the old one as written.
     """
     marker = "_overlay_hit"
     if DATE_AS_WRITTEN in left.columns:
         fields = fields | {DATE_AS_WRITTEN: F.lit(None)}
-    joined = left.join(right.withColumn(marker, F.lit(True)), keys, "left")
+    joined = left.join(right.withColumn(marker, F.lit(True)), on, "left")
     hit = F.col(marker).isNotNull()
     return joined.withColumns(
         {name: F.when(hit, value).otherwise(F.col(name)) for name, value in fields.items()}
-    ).drop(marker, *[f"_new_{n}" for n in fields])
+    ).drop(marker, "_listed_id", "_listed_date", *[f"_new_{n}" for n in fields])
 
 
 def overlay_cih(contracts: DataFrame, cih: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def overlay_cih(contracts: DataFrame, cih: DataFrame) -> DataFrame:
     return _overlay(
         contracts,
         right,
-        ["contract_id"],
+        "contract_id",
         {
             "cih_flag": F.col("_new_cih_flag"),
             "cih_amount": F.col("_new_cih_amount"),
@@ -105,10 +105,11 @@ def windowed_removals(cih_removal: DataFrame, dates: Sequence[_dt.date]) -> Data
 
 def overlay_cih_removal(contracts: DataFrame, removals: DataFrame) -> DataFrame:
     """Take flag, amount and date from matching in-window removals; labels stay."""
+    right, same = on_report_date(removals)
     return _overlay(
         contracts,
-        removals,
-        ["contract_id", REPORT_DATE],
+        right,
+        same,
         {
             "cih_flag": F.col("_new_cih_flag"),
             "cih_amount": F.col("_new_cih_amount"),
@@ -143,7 +144,8 @@ def manual_flags(
 
 def flag_manual_ids(contracts: DataFrame, flags: DataFrame) -> DataFrame:
     """Add ``on_manual_reso`` and ``on_manual_unreso``; listing never multiplies rows."""
-    joined = contracts.join(flags, ["contract_id", REPORT_DATE], "left")
+    right, same = on_report_date(flags)
+    joined = contracts.join(right, same, "left").drop("_listed_id", "_listed_date")
     return joined.withColumns(
         {
             "on_manual_reso": F.coalesce(F.col("on_manual_reso"), F.lit(False)),
@@ -214,11 +216,10 @@ def apply_corrections(
     dates: Sequence[_dt.date],
 ) -> DataFrame:
     """Cash-in-hand, removals and manual overrides on classified contracts, in order."""
-    out = mark_cih(overlay_cih(classified, cih))
-    out = overlay_cih_removal(out, windowed_removals(cih_removal, dates))
-    return apply_manual_overrides(
-        flag_manual_ids(out, manual_flags(manual_reso, manual_unreso, dates))
-    )
+    removals = hashed_if_many(windowed_removals(cih_removal, dates), dates)
+    flags = hashed_if_many(manual_flags(manual_reso, manual_unreso, dates), dates)
+    out = mark_cih(overlay_cih(classified, hashed_if_many(cih, dates)))
+    return apply_manual_overrides(flag_manual_ids(overlay_cih_removal(out, removals), flags))
 
 
 def bounced_rows(bounces: DataFrame, pooled: DataFrame, dates: Sequence[_dt.date]) -> DataFrame:

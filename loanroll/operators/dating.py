@@ -32,6 +32,26 @@ def month_starts(dates: Sequence[_dt.date]) -> tuple[_dt.date, ...]:
     return tuple(sorted({d.replace(day=1) for d in dates}))
 
 
+def hashed_if_many(right: DataFrame, dates: Sequence[_dt.date]) -> DataFrame:
+    """The right side of a left join with rows that are stamped with ``dates``.
+
+    With several dates, those rows are many times as many as the contracts. A hash join
+    lets them pass where they are, while a sort-merge join would sort all of them.
+    """
+    return right if len(dates) == 1 else right.hint("shuffle_hash")
+
+
+def on_report_date(right: DataFrame) -> tuple[DataFrame, Column]:
+    """The right side of a join by contract and report date, renamed, and the join's condition.
+
+    The dates are compared as a range, so that the contract alone is the join's key: rows
+    that are dealt out by contract stay where they are.
+    """
+    renamed = right.withColumnsRenamed({"contract_id": "_listed_id", REPORT_DATE: "_listed_date"})
+    same_date = F.col(REPORT_DATE).between(F.col("_listed_date"), F.col("_listed_date"))
+    return renamed, (F.col("contract_id") == F.col("_listed_id")) & same_date
+
+
 def stamp(
     df: DataFrame,
     dates: Sequence[_dt.date],

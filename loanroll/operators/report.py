@@ -18,7 +18,7 @@ from loanroll.operators.corrections import (
     correct_contracts,
     filter_bounce_status,
 )
-from loanroll.operators.dating import REPORT_DATE, month_starts
+from loanroll.operators.dating import REPORT_DATE, hashed_if_many, month_starts
 from loanroll.operators.delinquency import classify_contracts, filter_pool, in_pool
 from loanroll.operators.payments import MONTH, collections_by_month
 from loanroll.schemas import CORRECTED_COLUMNS, INPUTS, REPORT_COLUMNS
@@ -67,7 +67,7 @@ def attach_collections(
         right = totals.groupBy(F.col("contract_id").alias("_t_contract_id")).agg(
             F.map_from_entries(F.collect_list(F.struct(F.col(MONTH), per_month))).alias("_t_by_month")
         )
-        joined = contracts.join(right, F.col("contract_id") == F.col("_t_contract_id"), "left")
+        joined = contracts.join(hashed_if_many(right, months), F.col("contract_id") == F.col("_t_contract_id"), "left")
         hit = F.element_at(F.col("_t_by_month"), F.trunc(F.col(REPORT_DATE), "month"))
         joined = joined.withColumns(
             {"emi_collected": hit["emi_collected"], "lpp_collected": hit["lpp_collected"]}

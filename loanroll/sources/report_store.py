@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ from loanroll.schemas import REPORT_COLUMNS
 from loanroll.sources.folders import remove_folder
 
 
+#: Dates whose files a task keeps open at once; it sorts the rows of any further ones.
+OPEN_DATES = 100
+#: Bytes that a task holds for each open file.
+HELD_BYTES = 4 << 20
+
 #: Partition column of the prior reports, one per run.
 PRIOR = "prior_report_of"
 
@@ -36,7 +42,7 @@ def _staging_folder(spark: SparkSession) -> str | None:
     return f"{base.rstrip('/')}/report-staging/{uuid.uuid4().hex}"
 
 
-def write_report(report: DataFrame, path: str, dates: Sequence[_dt.date]) -> None:
+def write_report(report: DataFrame, path: str, dates: Sequence[_dt.date], stored: bool = False) -> None:
     """Write ``report`` (with ``report_date``) as one partition per date.
 
     Raises ``EmptyReportError`` before writing when a date has no rows, since
@@ -48,17 +54,21 @@ def write_report(report: DataFrame, path: str, dates: Sequence[_dt.date]) -> Non
     lineage is cut (a lost executor re-reads the staged files instead of
     recomputing the joins), and the per-date counts read one column of the
     staged files. The staging folder is removed once the report is published
-    or rejected. Without a checkpoint folder the report is cached instead.
+    or rejected. Without a checkpoint folder the report is cached instead. Reports
+    whose rows are ``stored`` already, be it in the partitions that they replace, are
+    neither staged nor cached.
 
-    A single date's rows keep their partitioning and are written by all tasks in
-    parallel. Several dates are rebalanced by date first, or every task would
-    write a file for every date; a large date is still split over tasks.
+    Rows keep their partitioning and are written by all tasks in parallel. With several
+    dates, each task keeps a file open for every date, so rows are neither shuffled nor
+    sorted to reach their partition.
     """
     spark = report.sparkSession
     report = report.select(*REPORT_COLUMNS, REPORT_DATE)
-    staging = _staging_folder(spark)
+    staging = None if stored else _staging_folder(spark)
     try:
-        if staging is None:
+        if stored:
+            pass
+        elif staging is None:
             report = report.persist()
         else:
             report.write.parquet(staging)
@@ -70,20 +80,29 @@ def write_report(report: DataFrame, path: str, dates: Sequence[_dt.date]) -> Non
         empty = [d.isoformat() for d in dates if not counts.get(d)]
         if empty:
             raise EmptyReportError(f"no report rows for {', '.join(empty)}; nothing written")
-        placed = report
-        if len(dates) > 1:
-            placed = spark.sql(f"SELECT /*+ REBALANCE({REPORT_DATE}) */ * FROM {{report}}", report=report)
-        (
-            placed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(REPORT_DATE)
-            .parquet(path)
-        )
-    finally:
-        if staging is None:
-            report.unpersist()
+        writer = report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(REPORT_DATE)
+        if len(dates) == 1:
+            writer.parquet(path)
         else:
+            with _open_files(spark, OPEN_DATES):
+                writer.option("parquet.block.size", HELD_BYTES).parquet(path)
+    finally:
+        if staging is not None:
             remove_folder(spark, staging)
+        elif not stored:
+            report.unpersist()
+
+
+@contextmanager
+def _open_files(spark: SparkSession, most: int) -> Iterator[None]:
+    """Lets each writing task keep so many files open, instead of sorting its rows by partition."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def prior_report_location(path: str, run_date: _dt.date) -> str:
