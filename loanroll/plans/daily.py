@@ -124,7 +124,7 @@ def restate_reports(
         changed = sorted(r[0] for r in changes.select(REPORT_DATE).distinct().collect())
         if changed:
             others = read_report(spark, output_path, changed).join(ids, "contract_id", "left_anti")
-            write_report(others.unionByName(after.where(F.col(REPORT_DATE).isin(changed))), output_path, changed)
+            write_report(others.unionByName(after.where(F.col(REPORT_DATE).isin(changed))), output_path, changed, stored=True)
     finally:
         before.unpersist()
         after.unpersist()
