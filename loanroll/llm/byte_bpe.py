@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import codecs
 import hashlib
+import marshal
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -64,10 +65,37 @@ class _Edges(dict):
         return edges
 
 
-class _State(dict):
-    """Live threads, and byte -> (emitted tokens, next state) for the bytes met so far."""
+class _State:
+    """Live threads, and where the bytes met so far lead.
 
-    __slots__ = ("threads",)
+    A worker holds hundreds of thousands of states, most of which go on with one byte only.
+    So the first ``byte`` met, the tokens ``emitted`` after it and the ``next`` state are
+    attributes; ``more`` maps further bytes to such pairs. Threads are looked at only for
+    a new byte and kept packed. ``rest`` has the tokens not yet emitted if the piece ends here.
+    """
+
+    __slots__ = ("threads", "rest", "byte", "emitted", "next", "more")
+
+    def __init__(self, threads: bytes, rest: tuple[int, ...]):
+        self.threads, self.rest = threads, rest
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all that leads to other states."""
+        self.byte, self.emitted, self.next, self.more = -1, (), None, None
+
+    def remember(self, byte: int, emitted: tuple[int, ...], following: _State) -> None:
+        """Note where a new byte leads."""
+        if self.next is None:
+            self.byte, self.emitted, self.next = byte, emitted, following
+        else:
+            self.more = self.more or {}
+            self.more[byte] = emitted, following
+
+
+def _packed(threads: tuple) -> bytes:
+    """Equal threads give equal bytes; later versions of the format mark shared objects."""
+    return marshal.dumps(threads, 2)
 
 
 class _Pieces(dict):
@@ -89,11 +117,9 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {i: token for token, i in ranks.items()}
-        # Threads share the bytes of tokens and of their beginnings.
-        beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.prefixes = {prefix: prefix for prefix in beginnings}
+        self.prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
         self.edges = _Edges(ranks)
-        self.states: dict[tuple, _State] = {}
+        self.states: dict[bytes, _State] = {}
         self.pieces = _Pieces(self.encode_piece)
         self.split = regex.compile(SPLIT).findall
 
@@ -118,26 +144,26 @@ class ByteBpe:
 
     def state(self, threads: tuple) -> _State:
         """The state with these threads, made if it is new."""
-        found = self.states.get(threads)
+        packed = _packed(threads)
+        found = self.states.get(packed)
         if found is None:
             if len(self.states) >= STATES:
                 for old in self.states.values():
-                    old.clear()
+                    old.forget()
                 self.states.clear()
-            found = self.states[threads] = _State()
-            found.threads = threads
+            found = self.states[packed] = _State(packed, threads[-1][2])
         return found
 
     def step(self, state: _State, byte: int) -> tuple[tuple[int, ...], _State]:
         """Tokens emitted and the next state after one more byte, remembered in the state."""
         threads, done, read = [], None, bytes((byte,))
-        for tail, last, pending in state.threads:
+        for tail, last, pending in marshal.loads(state.threads):
             tail += read
             if done is None and tail in self.ranks and self.compatible(last, tail):
                 rank = self.ranks[tail]
                 done = (b"", self.tokens[rank], pending + (rank,))
             if tail in self.prefixes:
-                threads.append((self.prefixes[tail], last, pending))
+                threads.append((tail, last, pending))
         threads.append(done)
         agreed, shortest = 0, done[2]
         for _, _, pending in threads:
@@ -148,7 +174,7 @@ class ByteBpe:
         if agreed:
             threads = [(tail, last, pending[agreed:]) for tail, last, pending in threads]
         move = shortest[:agreed], self.state(tuple(threads))
-        state[byte] = move
+        state.remember(byte, *move)
         return move
 
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
@@ -157,10 +183,13 @@ class ByteBpe:
             return (self.ranks[piece],)
         state, ids = self.state(((b"", None, ()),)), []
         for byte in piece:
-            emitted, state = state.get(byte) or self.step(state, byte)
+            if state.byte == byte:
+                emitted, state = state.emitted, state.next
+            else:
+                emitted, state = state.more and state.more.get(byte) or self.step(state, byte)
             if emitted:
                 ids += emitted
-        return (*ids, *state.threads[-1][2])
+        return (*ids, *state.rest)
 
     def encode(self, text: str) -> list[int]:
         """Ids of a whole text, without special tokens."""

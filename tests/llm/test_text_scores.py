@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -43,6 +44,21 @@ def test_transducer_equals_tiktoken_on_random_text(encoding):
         assert "".join(bpe.decode(ids)) == text
 
 
+@needs_ranks
+def test_encoder_states_are_small():
+    rng, bpe = random.Random(6), open_bpe(RANKS)
+    pieces = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)).encode() for _ in range(6000)]
+    for piece in pieces[:1000]:
+        bpe.encode_piece(piece)
+    before = len(bpe.states)
+    tracemalloc.start()
+    for piece in pieces[1000:]:
+        bpe.encode_piece(piece)
+    used, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert used / (len(bpe.states) - before) < 680
+
+
 @needs_ranks
 def test_encoding_of_odd_texts(spark, encoding):
     rows = documents(spark, TEXTS).select("doc_id", encoding_digests("text", RANKS).alias("e")).collect()
