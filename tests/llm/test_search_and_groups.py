@@ -7,6 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from loanroll.llm.checkpoints import checkpointed
 from loanroll.llm.components import connected_components
 from loanroll.llm.shingle_join import one_of_each_group, similar_documents
 from loanroll.llm.vector_search import quantised, top_products
@@ -105,3 +106,12 @@ def test_components_of_a_long_chain_a_star_and_loops(spark):
     random.Random(3).shuffle(edges)
     found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     assert {r.node: r.component for r in found.collect()} == {i: 0 for i in range(61)} | {i: 100 for i in range(100, 150)}
+
+
+def test_components_that_are_stars_take_no_further_steps(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr("loanroll.llm.components.checkpointed", lambda rows: written.append(rows) or checkpointed(rows))
+    edges = [(10 * i, 10 * i + j) for i in range(20) for j in range(1, 5)]
+    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
+    assert {r.node: r.component for r in found.collect()} == {10 * i + j: 10 * i for i in range(20) for j in range(5)}
+    assert len(written) == 1
