@@ -25,6 +25,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -178,7 +179,8 @@ def _count_transitions(
 
     ``known`` has the classes of frequent words, ``rare`` (``word``, ``class``) those of all
     others. A rare word goes to that table with its place, as in ``_count_places``, and
-    with the next word if that is rare too.
+    with the next word if that is rare too. Classes replace words as soon as they are
+    known, so that texts are read once and few rows are left to shuffle after that.
     """
     shared = documents.sparkSession.sparkContext.broadcast(known)
 
@@ -203,24 +205,34 @@ def _count_transitions(
             if found:
                 yield rows(found, following, np.concatenate(places), np.ones(len(found), np.int64))
         at = np.flatnonzero(pairs)
-        yield rows([None] * len(at), [None] * len(at), at, pairs[at])
+        # Two frequent words have a key that no word can have: words hold no space.
+        yield rows([b" %d" % i for i in at], [None] * len(at), at, pairs[at])
 
     def rows(found, following, places, counts) -> pa.RecordBatch:
         columns = [pa.array(found, pa.binary()), pa.array(following, pa.binary()), pa.array(places, pa.int64()), pa.array(counts)]
         return pa.RecordBatch.from_arrays(columns, ["word", "next", "place", "n"])
 
-    left = checkpointed(documents.select(text).mapInArrow(count, "word binary, next binary, place bigint, n bigint"))
     n = F.sum("n").alias("n")
+    # Bounded by the number of classes.
+    found = (
+        documents.select(text)
+        .mapInArrow(count, "word binary, next binary, place bigint, n bigint")
+        .join(rare, "word", "left")
+        .groupBy("class", "place", "next")
+        .agg(n)
+        .join(rare.select(F.col("word").alias("next"), F.col("class").alias("next_class")), "next", "left")
+        .groupBy(*(F.coalesce(c, F.lit(-1)).alias(c) for c in ("class", "next_class")), "place")
+        .agg(n)
+        .toArrow()
+    )
+    own, following, place, n = (found[c].to_numpy() for c in ("class", "next_class", "place", "n"))
+    before, after = np.divmod(place, classes + 1)
     joint = np.zeros((classes + 1, classes + 1))  # from 1; 0 is a rare neighbour
-    for r in left.where("word is null").groupBy("place").agg(n).collect():
-        joint[divmod(r["place"], classes + 1)] += r["n"]
-    for r in left.where("word is not null and place > 0").join(rare, "word").groupBy("class", "place").agg(n).collect():
-        before, after = divmod(r["place"], classes + 1)
-        joint[before, r["class"] + 1] += r["n"]
-        joint[r["class"] + 1, after] += r["n"]
-    both = left.where("next is not null").join(rare, "word").select(F.col("class").alias("first"), F.col("next").alias("word"), "n")
-    for r in both.join(rare, "word").groupBy("first", "class").agg(n).collect():
-        joint[r["first"] + 1, r["class"] + 1] += r["n"]
+    known = own < 0
+    np.add.at(joint, (before[known], after[known]), n[known])
+    own, following, before, after, n = (x[~known] for x in (own + 1, following + 1, before, after, n))
+    for pair in ((before, own), (own, after), (own, following)):
+        np.add.at(joint, pair, n)
     return joint[1:, 1:]
 
 
@@ -399,25 +411,24 @@ def score_documents(documents: DataFrame, model: ClassModel, id_column: str = "d
 
         known = Words()
         for batch in batches:
-            rows: tuple[list, ...] = ([], [], [], [], [], [], [])
+            docs, words_left, places, ends = [], [], [], [0]
             for doc, t in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
                 words = [*(t or b"").lower().split(), END]
                 seen, logs, open_ = zip(*map(known.__getitem__, words))
-                left, emitted = sum(open_), sum(logs)
+                left = np.flatnonzero(open_).tolist()
                 rest: dict[bytes, list[int]] = {}
-                for at in np.flatnonzero(open_).tolist() if left else ():
+                for at in left:
                     rest.setdefault(words[at], []).append(at)
+                docs.append((doc, len(words_left), len(words), len(words) - len(left), sum(logs), np.array(seen, np.int32).tobytes()))
                 # The document's own row has a key that no word can have: words hold no space.
-                keys = [b" " + str(doc).encode(), *rest]
-                n = len(keys) - 1
-                for column, values in zip(rows, (
-                    [doc] * (n + 1), keys, [[], *rest.values()], [len(words)] + [0] * n, [len(words) - left] + [0] * n,
-                    [emitted] + [0.0] * n, [np.array(seen, np.int32).tobytes()] + [None] * n,
-                )):
-                    column.extend(values)
-                if len(rows[0]) >= 50_000:
-                    yield _batch(rows, ids)
-            yield _batch(rows, ids)
+                words_left += [b" " + str(doc).encode(), *rest]
+                places.extend(chain.from_iterable(rest.values()))
+                ends += [0, *map(len, rest.values())]
+                if len(words_left) >= 50_000:
+                    yield _batch(docs, words_left, places, ends, ids)
+                    docs, words_left, places, ends = [], [], [], [0]
+            if docs:
+                yield _batch(docs, words_left, places, ends, ids)
 
     kind = documents.schema[id_column].dataType
     ids = to_arrow_type(kind)
@@ -465,10 +476,26 @@ def _path_score(transitions: np.ndarray, sizes: np.ndarray):
     return F.arrow_udf(score, "double")
 
 
-def _batch(rows: tuple[list, ...], ids: pa.DataType) -> pa.RecordBatch:
-    kinds = (ids, pa.binary(), pa.list_(pa.int32()), pa.int64(), pa.int64(), pa.float64(), pa.binary())
-    names = ["id", "word", "places", "n_tokens", "n_known", "log", "classes"]
-    out = pa.RecordBatch.from_arrays([pa.array(r, k) for r, k in zip(rows, kinds)], names)
-    for r in rows:
-        r.clear()
-    return out
+def _batch(docs: list[tuple], words: list[bytes], places: list[int], lengths: list[int], ids: pa.DataType) -> pa.RecordBatch:
+    """Rows of ``words`` and their places; ``docs`` has each document's id, the number of its own row and that row's values."""
+    doc, first, n_tokens, n_known, log, classes = zip(*docs)
+    own = np.array(first)
+    of = np.repeat(np.arange(len(docs)), np.diff(own, append=len(words)))
+
+    def only_own(values: tuple, kind: type) -> pa.Array:
+        column = np.zeros(len(words), kind)
+        column[own] = values
+        return pa.array(column)
+
+    others = np.ones(len(words), bool)
+    others[own] = False
+    columns = {
+        "id": pa.array(doc, ids).take(pa.array(of)),
+        "word": pa.array(words, pa.binary()),
+        "places": pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(places, pa.int32())),
+        "n_tokens": only_own(n_tokens, np.int64),
+        "n_known": only_own(n_known, np.int64),
+        "log": only_own(log, np.float64),
+        "classes": pa.array(classes, pa.binary()).take(pa.array(of, mask=others)),
+    }
+    return pa.RecordBatch.from_pydict(columns)

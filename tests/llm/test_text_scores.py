@@ -227,6 +227,19 @@ def test_class_model_learns_classes_of_words_that_are_not_clustered(spark):
     assert sum(r.score - r.base_score for r in rows) > 0.2 * sum(r.n_tokens for r in rows)
 
 
+def test_class_model_writes_less_than_the_texts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("loanroll.llm.class_ngrams.FREQUENT", 3)
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(500)}" for _ in range(60)) for _ in range(2000)]
+    folder = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        train_class_model(documents(spark, texts))
+    finally:
+        spark.sparkContext.setCheckpointDir(folder)
+    assert sum(f.stat().st_size for f in tmp_path.rglob("part-*")) < sum(map(len, texts))
+
+
 def test_class_transitions_count_rare_words(spark, monkeypatch):
     texts = ["a b x1 x2 a", "a x3 b", "x4", "", None, "b a x1 x5 x6 b a"]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
