@@ -12,24 +12,23 @@ word within its class. The model is learned from all training documents:
 3. Every other word is counted by the classes of the clustered words beside it,
    and gets the class that makes those places likeliest. Only words that are
    unseen or too rare for that keep the class of their ending.
-4. Transitions between classes are counted over all neighbouring words, the rare
-   ones joined with their classes.
-5. Texts are scored in one pass. Words outside the frequent table are left as
-   rows and joined with the full table of counts and classes, which no task or
-   driver has to hold.
+4. Each text becomes the path of its words' classes, in one pass. Words outside the
+   frequent table are left as rows and joined with the full table of counts and
+   classes, which no task or driver has to hold.
+5. Transitions between classes are counted on the paths of the training documents,
+   and texts are scored by their paths, so that neither reads the words again.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -46,8 +45,8 @@ ENDING_UNITS = 200
 CLASSES = 40
 #: A word needs so many places beside clustered words to get a class by them.
 LEAST_PLACES = 3
-#: Entries after which a task passes on what it has counted.
-HELD = 300_000
+#: Bytes of text that a task takes apart at a time, or one text if that is longer.
+SLICE = 4_000_000
 
 
 def _unit(word: bytes, own: dict[bytes, int]) -> int:
@@ -55,26 +54,42 @@ def _unit(word: bytes, own: dict[bytes, int]) -> int:
     return len(own) + zlib.crc32(word.rstrip(b".,;:!?")[-3:]) % ENDING_UNITS if found is None else found
 
 
+@dataclass(frozen=True)
+class _Tokens:
+    """The words of some neighbouring texts in order, each text followed by its end."""
+
+    first: int
+    #: Tokens of each text.
+    lengths: np.ndarray
+    #: The distinct tokens, and for each token its number among them.
+    words: pa.Array
+    ids: np.ndarray
+
+    def of_words(self, values: list | np.ndarray, kind: type = np.int64, before: tuple = ()) -> np.ndarray:
+        """A value of each distinct token, for all tokens; ``before`` goes in front."""
+        return np.concatenate([np.array(before, kind), np.array(values, kind)[self.ids]])
+
+
+def _tokens(texts: pa.Array) -> Iterator[_Tokens]:
+    """All whole texts, ASCII letters in lower case, in slices of bounded size."""
+    texts = texts.cast(pa.binary()).view(pa.string())
+    slices = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // SLICE
+    starts = np.flatnonzero(np.diff(slices, prepend=-1)).tolist()
+    for i, j in zip(starts, [*starts[1:], len(texts)]):
+        plain = pc.ascii_trim_whitespace(pc.ascii_lower(texts.slice(i, j - i).fill_null("")))
+        # A space after the last word leaves an empty word there: the text's end.
+        split = pc.ascii_split_whitespace(pc.if_else(pc.equal(plain, ""), "", pc.binary_join_element_wise(plain, "", " ")))
+        found = split.flatten().dictionary_encode()
+        yield _Tokens(i, split.value_lengths().to_numpy(), found.dictionary.cast(pa.binary()), found.indices.to_numpy())
+
+
 def count_tokens(documents: DataFrame, text: str = "text") -> DataFrame:
     """``word`` (binary, ASCII letters in lower case) and ``count`` over all whole texts, ends included."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-
-        def flush():
-            out = pa.RecordBatch.from_arrays(
-                [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "count"]
-            )
-            counts.clear()
-            return out
-
         for batch in batches:
-            for t in batch.column(0).cast(pa.binary()).to_pylist():
-                counts.update((t or b"").lower().split())
-                counts[END] += 1
-                if len(counts) >= HELD:
-                    yield flush()
-        yield flush()
+            for t in _tokens(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([t.words, pa.array(np.bincount(t.ids))], ["word", "count"])
 
     return (
         documents.select(text)
@@ -104,19 +119,11 @@ def _frequent_words(counts: DataFrame) -> dict[bytes, int]:
 def _count_pairs(documents: DataFrame, text: str, size: int, unit_of: Callable[[bytes], int]) -> np.ndarray:
     """Matrix of how often one of ``size`` units follows another, the end standing before each text's first word."""
 
-    class Units(dict):
-        def __missing__(self, word):
-            if len(self) >= HELD:
-                self.clear()
-            unit = self[word] = unit_of(word)
-            return unit
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, pairs = Units(), np.zeros(size * size, np.int64)
+        pairs = np.zeros(size * size, np.int64)
         for batch in batches:
-            for t in batch.column(0).cast(pa.binary()).to_pylist():
-                words = [END, *(t or b"").lower().split(), END]
-                seen = np.fromiter(map(units.__getitem__, words), np.int64, len(words))
+            for t in _tokens(batch.column(0)):
+                seen = t.of_words([unit_of(w) for w in t.words.to_pylist()], before=(unit_of(END),))
                 np.add.at(pairs, seen[:-1] * size + seen[1:], 1)
         at = np.flatnonzero(pairs)
         for part in np.array_split(at, len(at) // 100_000 + 1):
@@ -138,28 +145,17 @@ def _count_places(documents: DataFrame, text: str, clustered: dict[bytes, int],
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-
-        def flush():
-            words, places = zip(*counts) if counts else ((), ())
-            out = pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.binary()), pa.array(places, pa.int32()), pa.array(counts.values(), pa.int64())],
-                ["word", "place", "n"],
-            )
-            counts.clear()
-            return out
-
         for batch in batches:
-            for t in batch.column(0).cast(pa.binary()).to_pylist():
-                words = [END, *(t or b"").lower().split(), END]
-                seen = np.array([clustered.get(w, -1) for w in words])
-                at = np.flatnonzero(seen < 0)
-                place = (seen[at - 1] + 1) * (classes + 1) + seen[at + 1] + 1
-                at, place = at[place > 0], place[place > 0]
-                counts.update(zip(map(words.__getitem__, at.tolist()), place.tolist()))
-                if len(counts) >= HELD:
-                    yield flush()
-        yield flush()
+            for t in _tokens(batch.column(0)):
+                seen = t.of_words([clustered.get(w, -1) for w in t.words.to_pylist()], before=(clustered[END],)) + 1
+                at = np.flatnonzero(seen == 0)
+                place = seen[at - 1] * (classes + 1) + seen[at + 1]
+                at, place = at[place > 0] - 1, place[place > 0]
+                found, n = np.unique(t.ids[at] * (classes + 1) ** 2 + place, return_counts=True)
+                word, place = np.divmod(found, (classes + 1) ** 2)
+                yield pa.RecordBatch.from_arrays(
+                    [t.words.take(pa.array(word)), pa.array(place, pa.int32()), pa.array(n)], ["word", "place", "n"]
+                )
 
     return (
         documents.select(text)
@@ -172,68 +168,29 @@ def _count_places(documents: DataFrame, text: str, clustered: dict[bytes, int],
     )
 
 
-def _count_transitions(
-    documents: DataFrame, text: str, known: dict[bytes, int], rare: DataFrame, classes: int
-) -> np.ndarray:
-    """Matrix of how often a word of one class follows one of another, over all neighbouring words.
-
-    ``known`` has the classes of frequent words, ``rare`` (``word``, ``class``) those of all
-    others. A rare word goes to that table with its place, as in ``_count_places``, and
-    with the next word if that is rare too. Classes replace words as soon as they are
-    known, so that texts are read once and few rows are left to shuffle after that.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(known)
+def _count_transitions(paths: DataFrame, classes: int) -> np.ndarray:
+    """Matrix of how often a word of one class follows one of another, over all neighbouring words of ``paths``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, pairs = shared.value, np.zeros((classes + 1) ** 2, np.int64)
+        pairs = np.zeros(classes * classes)
         for batch in batches:
-            found, following, places = [], [], []
-            for t in batch.column(0).cast(pa.binary()).to_pylist():
-                words = [END, *(t or b"").lower().split(), END]
-                seen = np.array([known.get(w, -1) for w in words]) + 1
-                place = seen[:-1] * (classes + 1) + seen[1:]
-                np.add.at(pairs, place[(seen[:-1] > 0) & (seen[1:] > 0)], 1)
-                at = np.flatnonzero(seen == 0)
-                places.append(seen[at - 1] * (classes + 1) + seen[at + 1])
-                after = (seen[at + 1] == 0).tolist()
-                at = at.tolist()
-                found.extend(map(words.__getitem__, at))
-                following.extend(words[i + 1] if rare_too else None for i, rare_too in zip(at, after))
-                if len(found) >= HELD:
-                    yield rows(found, following, np.concatenate(places), np.ones(len(found), np.int64))
-                    found, following, places = [], [], []
-            if found:
-                yield rows(found, following, np.concatenate(places), np.ones(len(found), np.int64))
-        at = np.flatnonzero(pairs)
-        # Two frequent words have a key that no word can have: words hold no space.
-        yield rows([b" %d" % i for i in at], [None] * len(at), at, pairs[at])
+            seen, lengths = _joined(batch.column(0), classes)
+            copies = batch.column(1).to_numpy() / lengths
+            pairs += np.bincount(seen[:-1] * classes + seen[1:], np.repeat(copies, lengths), classes * classes)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(classes * classes)), pa.array(pairs)], ["pair", "n"])
 
-    def rows(found, following, places, counts) -> pa.RecordBatch:
-        columns = [pa.array(found, pa.binary()), pa.array(following, pa.binary()), pa.array(places, pa.int64()), pa.array(counts)]
-        return pa.RecordBatch.from_arrays(columns, ["word", "next", "place", "n"])
+    # At most classes * classes rows.
+    rows = paths.select("path", "n_tokens").mapInArrow(count, "pair bigint, n double").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    joint = np.zeros(classes * classes)
+    joint[rows["pair"].to_numpy()] = rows["n"].to_numpy()
+    return joint.reshape(classes, classes)
 
-    n = F.sum("n").alias("n")
-    # Bounded by the number of classes.
-    found = (
-        documents.select(text)
-        .mapInArrow(count, "word binary, next binary, place bigint, n bigint")
-        .join(rare, "word", "left")
-        .groupBy("class", "place", "next")
-        .agg(n)
-        .join(rare.select(F.col("word").alias("next"), F.col("class").alias("next_class")), "next", "left")
-        .groupBy(*(F.coalesce(c, F.lit(-1)).alias(c) for c in ("class", "next_class")), "place")
-        .agg(n)
-        .toArrow()
-    )
-    own, following, place, n = (found[c].to_numpy() for c in ("class", "next_class", "place", "n"))
-    before, after = np.divmod(place, classes + 1)
-    joint = np.zeros((classes + 1, classes + 1))  # from 1; 0 is a rare neighbour
-    known = own < 0
-    np.add.at(joint, (before[known], after[known]), n[known])
-    own, following, before, after, n = (x[~known] for x in (own + 1, following + 1, before, after, n))
-    for pair in ((before, own), (own, after), (own, following)):
-        np.add.at(joint, pair, n)
-    return joint[1:, 1:]
+
+def _joined(paths: pa.Array, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The classes of several paths one after another, an end in front, and the length of each path."""
+    kind = np.min_scalar_type(classes)
+    seen = np.frombuffer(b"".join(paths.to_pylist()), kind)
+    return np.concatenate([[0], seen]), pc.binary_length(paths).to_numpy() // kind.itemsize
 
 
 def _place_gains(transitions: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -303,8 +260,8 @@ def exchange_clustering(pairs: np.ndarray, classes: int, sweeps: int = 10) -> np
 
 
 @dataclass(frozen=True)
-class ClassModel:
-    """What every task needs, all of bounded size; ``vocabulary`` has the counts and classes of all words."""
+class WordClasses:
+    """Counts and classes of words: ``vocabulary`` has those of all, the rest is of bounded size."""
 
     vocabulary: DataFrame
     tokens: int
@@ -313,16 +270,42 @@ class ClassModel:
     frequent: dict[bytes, tuple[int, int]]
     own_units: dict[bytes, int]
     class_of: np.ndarray
-    #: log10 of a class after another, and of each class's smoothed size.
-    transitions: np.ndarray
+    #: log10 of each class's smoothed size.
     class_sizes: np.ndarray
 
 
-def train_class_model(documents: DataFrame, text: str = "text", classes: int = CLASSES) -> ClassModel:
-    """Learn from all whole texts; null texts count as empty.
+@dataclass(frozen=True)
+class ClassModel(WordClasses):
+    """Classes of words and how they follow each other."""
 
-    Counts and classes are checkpointed: scoring reads them again.
+    #: log10 of a class after another.
+    transitions: np.ndarray
+    #: The documents given for training with their id and text columns, and their paths.
+    given: tuple[DataFrame, str, str]
+    paths: DataFrame
+
+
+def train_class_model(
+    documents: DataFrame,
+    text: str = "text",
+    classes: int = CLASSES,
+    trains: Column | None = None,
+    id_column: str = "doc_id",
+) -> ClassModel:
+    """Learn from all whole texts, or from those where ``trains`` holds; null texts count as empty.
+
+    The paths of all ``documents`` are kept, so that scoring the same DataFrame, with the
+    texts that took no part in training, needs no second pass. Ids must be unique.
     """
+    trains = F.lit(True) if trains is None else trains
+    words = _learn_classes(documents.where(trains), text, classes)
+    paths = checkpointed(_class_paths(documents, words, id_column, text, trains))
+    joint = _count_transitions(paths.where("trains"), classes)
+    return ClassModel(**vars(words), transitions=_log_shares(joint), given=(documents, id_column, text), paths=paths)
+
+
+def _learn_classes(documents: DataFrame, text: str, classes: int) -> WordClasses:
+    """Count and cluster the words. Counts and classes are checkpointed: they are read again."""
     counts = checkpointed(count_tokens(documents, text))
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     frequent = _frequent_words(counts)
@@ -353,10 +336,7 @@ def train_class_model(documents: DataFrame, text: str = "text", classes: int = C
     least = min(frequent.values(), default=None)
     if least is not None:
         frequent = {bytes(r["word"]): (r["count"], r["class"]) for r in vocabulary.where(F.col("count") >= least).collect()}
-    known = {word: c for word, (_, c) in frequent.items()} | {END: 0}
-    rare = vocabulary.where(F.lit(True) if least is None else F.col("count") < least).select("word", "class")
-    joint = _count_transitions(documents, text, known, rare, classes)
-    return ClassModel(vocabulary, total.n, total.v, frequent, own, class_of, _log_shares(joint), np.log10(sizes))
+    return WordClasses(vocabulary, total.n, total.v, frequent, own, class_of, np.log10(sizes))
 
 
 def _log_shares(joint: np.ndarray) -> np.ndarray:
@@ -370,10 +350,10 @@ def _likeliest_class(gains: np.ndarray):
     def find(places: pa.Array) -> pa.Array:
         flat, ends = places.flatten(), np.cumsum([0, *places.value_lengths().to_pylist()])
         place, n = (flat.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-        found = []
-        for i, j in zip(ends[:-1], ends[1:]):
-            few = n[i:j].sum() < LEAST_PLACES
-            found.append(None if few else int(np.argmax(n[i:j] @ gains[place[i:j]])))
+        found: list[int | None] = [None] * len(places)
+        for k in np.flatnonzero(np.diff(np.cumsum([0, *n])[ends]) >= LEAST_PLACES).tolist():
+            i, j = ends[k], ends[k + 1]
+            found[k] = int(np.argmax(n[i:j] @ gains[place[i:j]]))
         return pa.array(found, pa.int32())
 
     find.__annotations__ = {"places": pa.Array, "return": pa.Array}
@@ -388,114 +368,106 @@ def score_documents(documents: DataFrame, model: ClassModel, id_column: str = "d
     ``pow(10, -score / n_tokens)``. A null text counts as empty: its end is scored.
     Ids must be unique.
     """
+    given = (documents, id_column, text) == model.given
+    paths = model.paths if given else _class_paths(documents, model, id_column, text, F.lit(False))
     base_size = float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
-    local = (model.frequent, model.own_units, model.class_of)
-    shared = documents.sparkSession.sparkContext.broadcast(local)  # bounded by FREQUENT and the number of units
+    return paths.select(
+        F.col("id").alias(id_column), "n_tokens", "n_known", (F.col("log") - base_size * F.col("n_tokens")).alias("base_score"),
+        (F.col("log") + _path_score(model.transitions, model.class_sizes)("path")).alias("score"),
+    )
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, own, class_of = shared.value
 
-        class Words(dict):
-            """Word -> (class, log10 of its smoothed count, whether that is left to the join)."""
-
-            def __missing__(self, word):
-                if len(self) >= HELD:
-                    self.clear()
-                if word in frequent:
-                    count, kind = frequent[word]
-                    entry = (kind, float(np.log10(count + 0.5)), False)
-                else:
-                    entry = (int(class_of[_unit(word, own)]), 0.0, True)
-                self[word] = entry
-                return entry
-
-        known = Words()
-        for batch in batches:
-            docs, words_left, places, ends = [], [], [], [0]
-            for doc, t in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
-                words = [*(t or b"").lower().split(), END]
-                seen, logs, open_ = zip(*map(known.__getitem__, words))
-                left = np.flatnonzero(open_).tolist()
-                rest: dict[bytes, list[int]] = {}
-                for at in left:
-                    rest.setdefault(words[at], []).append(at)
-                docs.append((doc, len(words_left), len(words), len(words) - len(left), sum(logs), np.array(seen, np.int32).tobytes()))
-                # The document's own row has a key that no word can have: words hold no space.
-                words_left += [b" " + str(doc).encode(), *rest]
-                places.extend(chain.from_iterable(rest.values()))
-                ends += [0, *map(len, rest.values())]
-                if len(words_left) >= 50_000:
-                    yield _batch(docs, words_left, places, ends, ids)
-                    docs, words_left, places, ends = [], [], [], [0]
-            if docs:
-                yield _batch(docs, words_left, places, ends, ids)
+def _class_paths(documents: DataFrame, words: WordClasses, id_column: str, text: str, trains: Column) -> DataFrame:
+    """One row per document: ``id``, ``trains``, ``n_tokens``, ``n_known``, ``log`` and ``path``.
 
+    ``log`` sums log10 of the words' smoothed counts, ``path`` has the class of each token.
+    """
+    classes = len(words.class_sizes)
+    local = (words.frequent, words.own_units, words.class_of)
+    shared = documents.sparkSession.sparkContext.broadcast(local)  # bounded by FREQUENT and the number of units
     kind = documents.schema[id_column].dataType
-    ids = to_arrow_type(kind)
-    parts = documents.select(id_column, text).mapInArrow(
-        score,
-        f"id {kind.simpleString()}, word binary, places array<int>, n_tokens bigint, n_known bigint, log double, classes binary",
+    columns = {
+        "id": to_arrow_type(kind), "word": pa.binary(), "place": pa.int64(), "trains": pa.bool_(),
+        "n_tokens": pa.int64(), "n_known": pa.int64(), "log": pa.float64(), "path": pa.binary(),
+    }
+
+    def rows(**values) -> pa.RecordBatch:
+        n = len(values["id"])
+        return pa.RecordBatch.from_pydict({c: pa.array(values[c], t) if c in values else pa.nulls(n, t) for c, t in columns.items()})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, own, class_of = shared.value
+        for batch in batches:
+            for t in _tokens(batch.column(1)):
+                found = t.words.to_pylist()
+                entries = [frequent.get(w) or (None, class_of[_unit(w, own)]) for w in found]
+                left = t.of_words([count is None for count, _ in entries], bool)
+                logs = t.of_words(np.log10([0.5 if count is None else count + 0.5 for count, _ in entries]), float)
+                logs[left] = 0
+                path = t.of_words([c for _, c in entries], np.min_scalar_type(classes))
+                ends = np.cumsum(t.lengths)
+                starts = ends - t.lengths
+                docs, trains = (batch.column(i).slice(t.first, len(ends)) for i in (0, 2))
+                yield rows(
+                    id=docs,
+                    # A document's own row has a key that no word can have: words hold no space.
+                    word=[b" " + str(doc).encode() for doc in docs.to_pylist()],
+                    trains=trains,
+                    n_tokens=t.lengths,
+                    n_known=np.add.reduceat(~left, starts, dtype=np.int64),
+                    log=np.add.reduceat(logs, starts),
+                    path=[path[i:j].tobytes() for i, j in zip(starts.tolist(), ends.tolist())],
+                )
+                at = np.flatnonzero(left)
+                of = np.repeat(np.arange(len(ends)), t.lengths)[at]
+                yield rows(id=docs.take(pa.array(of)), word=t.words.take(pa.array(t.ids[at])), place=at - starts[of])
+
+    parts = documents.select(id_column, text, F.coalesce(trains, F.lit(False))).mapInArrow(
+        read,
+        f"id {kind.simpleString()}, word binary, place bigint, trains boolean, n_tokens bigint, n_known bigint, log double, path binary",
     )
-    least = min((count for count, _ in model.frequent.values()), default=float("inf"))
-    rare = model.vocabulary.where(F.col("count") < least)
-    seen, times = F.coalesce(F.col("count"), F.lit(0)), F.size("places")
-    # Classes of rare words take the place of those by ending.
-    path = _path_score(model.transitions, model.class_sizes)("classes", "changed")
+    least = min((count for count, _ in words.frequent.values()), default=float("inf"))
+    rare = words.vocabulary.where(F.col("count") < least)
+    seen = F.coalesce(F.col("count"), F.lit(0))
     return (
         parts.join(rare, "word", "left")
-        .groupBy(F.col("id").alias(id_column))
+        .groupBy("id")
         .agg(
+            F.max("trains").alias("trains"),
             F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + F.when(seen > 0, times).otherwise(0)).alias("n_known"),
-            F.sum(F.col("log") + F.when(F.col("classes").isNull(), times * F.log10(seen + 0.5)).otherwise(0)).alias("log"),
-            F.first("classes", ignorenulls=True).alias("classes"),
-            F.collect_list(F.when(seen > 0, F.struct("places", "class"))).alias("changed"),
-        )
-        .select(
-            id_column, "n_tokens", "n_known", (F.col("log") - base_size * F.col("n_tokens")).alias("base_score"),
-            (F.col("log") + path).alias("score"),
+            F.sum(F.coalesce("n_known", (seen > 0).cast("long"))).alias("n_known"),
+            F.sum(F.coalesce("log", F.log10(seen + 0.5))).alias("log"),
+            F.first("path", ignorenulls=True).alias("path"),
+            # Classes of rare words take the place of those by ending.
+            F.collect_list(F.col("place") * classes + F.col("class")).alias("changed"),
         )
+        .select("id", "trains", "n_tokens", "n_known", "log", _changed_path(classes)("path", "changed").alias("path"))
     )
 
 
-def _path_score(transitions: np.ndarray, sizes: np.ndarray):
-    """UDF: log10 likelihood of a text's classes, less the sizes of the classes; some words' classes come apart."""
-
-    def score(classes: pa.Array, changed: pa.Array) -> pa.Array:
-        out = []
-        for path, changes in zip(classes.to_pylist(), changed):
-            seen = np.concatenate([[0], np.frombuffer(path, np.int32)])
-            if len(changes):
-                rows = changes.values
-                places, kinds = rows.field(0), rows.field(1).to_numpy(zero_copy_only=False)
-                seen[places.flatten().to_numpy() + 1] = np.repeat(kinds, places.value_lengths().to_numpy())
-            out.append(float(transitions[seen[:-1], seen[1:]].sum() - sizes[seen[1:]].sum()))
-        return pa.array(out, pa.float64())
-
-    score.__annotations__ = {"classes": pa.Array, "changed": pa.Array, "return": pa.Array}
-    return F.arrow_udf(score, "double")
+def _changed_path(classes: int):
+    """UDF: paths with other classes at some places, each given as place * classes + class."""
 
+    def change(paths: pa.Array, changed: pa.Array) -> pa.Array:
+        seen, lengths = _joined(paths, classes)
+        ends = np.cumsum(lengths)
+        of = np.repeat(np.arange(len(ends)), changed.value_lengths().to_numpy())
+        place, new = np.divmod(changed.flatten().to_numpy(), classes)
+        seen[1 + (ends - lengths)[of] + place] = new
+        seen = seen[1:].astype(np.min_scalar_type(classes))
+        return pa.array([seen[i:j].tobytes() for i, j in zip((ends - lengths).tolist(), ends.tolist())], pa.binary())
 
-def _batch(docs: list[tuple], words: list[bytes], places: list[int], lengths: list[int], ids: pa.DataType) -> pa.RecordBatch:
-    """Rows of ``words`` and their places; ``docs`` has each document's id, the number of its own row and that row's values."""
-    doc, first, n_tokens, n_known, log, classes = zip(*docs)
-    own = np.array(first)
-    of = np.repeat(np.arange(len(docs)), np.diff(own, append=len(words)))
+    change.__annotations__ = {"paths": pa.Array, "changed": pa.Array, "return": pa.Array}
+    return F.arrow_udf(change, "binary")
 
-    def only_own(values: tuple, kind: type) -> pa.Array:
-        column = np.zeros(len(words), kind)
-        column[own] = values
-        return pa.array(column)
 
-    others = np.ones(len(words), bool)
-    others[own] = False
-    columns = {
-        "id": pa.array(doc, ids).take(pa.array(of)),
-        "word": pa.array(words, pa.binary()),
-        "places": pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(places, pa.int32())),
-        "n_tokens": only_own(n_tokens, np.int64),
-        "n_known": only_own(n_known, np.int64),
-        "log": only_own(log, np.float64),
-        "classes": pa.array(classes, pa.binary()).take(pa.array(of, mask=others)),
-    }
-    return pa.RecordBatch.from_pydict(columns)
+def _path_score(transitions: np.ndarray, sizes: np.ndarray):
+    """UDF: log10 likelihood of a text's path, less the sizes of its classes."""
+
+    def score(paths: pa.Array) -> pa.Array:
+        seen, lengths = _joined(paths, len(sizes))
+        steps = transitions[seen[:-1], seen[1:]] - sizes[seen[1:]]
+        return pa.array(np.add.reduceat(steps, np.cumsum(lengths) - lengths) if len(lengths) else [], pa.float64())
+
+    score.__annotations__ = {"paths": pa.Array, "return": pa.Array}
+    return F.arrow_udf(score, "double")

@@ -90,7 +90,7 @@ def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probabilities of all documents under word frequencies and a class model learned from four fifths of them."""
     documents = _table(spark, tables_dir, "documents")
-    model = train_class_model(documents.where(_fold(5) != 1))
+    model = train_class_model(documents, trains=_fold(5) != 1)
     return score_documents(documents, model).select(
         "doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",

@@ -9,11 +9,13 @@ import random
 import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from loanroll.llm.byte_bpe import encode_text, encoding_digests, open_bpe
-from loanroll.llm.class_ngrams import score_documents, train_class_model
+from loanroll.llm.class_ngrams import _tokens, score_documents, train_class_model
 from loanroll.llm.license_notices import license_notices
 from loanroll.llm.token_lengths import SPLIT, length_histogram, length_quantile, read_ranks, token_count, totals_at
 from loanroll.llm.toxicity import toxicity, train_toxicity
@@ -240,6 +242,38 @@ def test_class_model_writes_less_than_the_texts(spark, monkeypatch, tmp_path):
     assert sum(f.stat().st_size for f in tmp_path.rglob("part-*")) < sum(map(len, texts))
 
 
+def test_class_model_scores_texts_given_for_training_without_reading_them_again(spark, monkeypatch):
+    monkeypatch.setattr("loanroll.llm.class_ngrams.FREQUENT", 3)
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(90)}" for _ in range(rng.randrange(40))) for _ in range(60)]
+    given = documents(spark, [*texts, None, "", " only\there w1 w1\n"])
+    trains = F.col("doc_id") % 3 != 2
+    model = train_class_model(given, classes=4, trains=trains)
+    apart = train_class_model(given.where(trains), classes=4)
+    assert model.transitions == pytest.approx(apart.transitions)
+    kept = score_documents(given, model)
+    assert "MapInArrow" not in kept._jdf.queryExecution().toString()
+    found, expected = ({r.doc_id: tuple(r) for r in rows.collect()} for rows in (kept, score_documents(given, apart)))
+    assert len(found) == 63 and found.keys() == expected.keys()
+    for doc, row in found.items():
+        assert row == pytest.approx(expected[doc])
+
+
+def test_tokens_of_slices_are_the_words_and_ends_of_whole_texts(monkeypatch):
+    monkeypatch.setattr("loanroll.llm.class_ngrams.SLICE", 12)
+    texts = ["A b  a", None, "", " \t", "\x0bÉa\x0c c\x1cd\u00a0e\r\n", "long " * 9, "x", " y"]
+    found, firsts = [], []
+    for t in _tokens(pa.array(texts)):
+        words = [t.words[i].as_py() for i in t.ids.tolist()]
+        firsts.append(t.first)
+        for n in t.lengths.tolist():
+            found.append(words[:n])
+            words = words[n:]
+        assert not words
+    assert len(firsts) > 2 and firsts[0] == 0
+    assert found == [[*(t or "").encode().lower().split(), b""] for t in texts]
+
+
 def test_class_transitions_count_rare_words(spark, monkeypatch):
     texts = ["a b x1 x2 a", "a x3 b", "x4", "", None, "b a x1 x5 x6 b a"]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
